@@ -29,7 +29,7 @@ def build_session(master: str | None = None, app_name: str = "candlestack", **co
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**REQUIRED_CONF, "spark.ui.enabled": "false", **conf}.items():
+    for key, value in {**REQUIRED_CONF, "spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **conf}.items():
         builder = builder.config(key, value)
     return configure(builder.getOrCreate())
 
