@@ -1,5 +1,6 @@
 """Spark session settings the engine relies on, and where it keeps tables it writes."""
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,13 +41,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     Tables written by jobs that are not given an explicit path, and checkpoints that cut long
     lineages, live below it, so they survive the loss of any executor.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        # Local mode runs every executor in this process, so a fresh local folder is shared.
+        root = tempfile.mkdtemp(prefix="candlestack-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
