@@ -54,6 +54,8 @@ def mismatches(actual: pd.DataFrame, expected: pd.DataFrame, rtol: float = 1e-9,
     if len(actual) != len(expected):
         problems.append(f"row count {len(actual)} vs {len(expected)}")
         return problems
+    if len(actual) == 0:
+        return problems
     a, e = _normalise(actual), _normalise(expected)
     keys = [c for c in a.columns if not pd.api.types.is_float_dtype(a[c])] or list(a.columns)
 
