@@ -8,10 +8,29 @@ from pyspark.sql import functions as F
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
+# ASCII white space, as Java's \\s matches it.
+WHITE_SPACE = " \t\n\u000b\f\r"
+
+
+def _col(c) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
 def trim_space(text) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    text = F.col(text) if isinstance(text, str) else text
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (space, tab, line breaks, form feeds)."""
+    return F.btrim(_col(text), F.lit(WHITE_SPACE))
+
+
+def decimal_or_null(trimmed) -> Column:
+    """DOUBLE of an already trimmed text that is a decimal number, else NULL."""
+    trimmed = _col(trimmed)
+    return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
+
+
+def finite_or_null(value) -> Column:
+    """The value unless it is infinite (a decimal text that overflows a double)."""
+    value = _col(value)
+    return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
 def parse_decimal(text) -> Column:
@@ -20,9 +39,7 @@ def parse_decimal(text) -> Column:
     Empty texts, ``NaN``, ``n/a``, ``-``, ``null``, thousands separators and values that
     overflow a double all become NULL.
     """
-    trimmed = trim_space(text)
-    value = F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
-    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)
+    return finite_or_null(decimal_or_null(trim_space(text)))
 
 
 def is_decimal(text) -> Column:

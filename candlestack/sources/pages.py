@@ -8,7 +8,7 @@ candle arrays. Pages decode on the executors that read them (no shuffle); copies
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlestack.functions.numbers import is_decimal, parse_decimal
+from candlestack.functions.numbers import decimal_or_null, finite_or_null, is_decimal, trim_space
 from candlestack.schemas import TEXT_NUMBER_COLUMNS, WIRE_COLUMNS, WIRE_INTEGER_POSITIONS
 
 CANDLE_ARRAY = "array<array<string>>"
@@ -17,10 +17,6 @@ CANDLE_WIDTH = 12
 DELIVERY_COLUMNS = ["page_id", "pos", "symbol", "received_at"] + WIRE_COLUMNS
 
 
-def _parsed(body: Column) -> Column:
-    return F.from_json(body, CANDLE_ARRAY)
-
-
 def _well_shaped(candles: Column) -> Column:
     return candles.isNotNull() & F.forall(
         candles, lambda c: c.isNotNull() & (F.size(c) == CANDLE_WIDTH)
@@ -33,54 +29,69 @@ def with_decode_status(pages: DataFrame) -> DataFrame:
     ``reason`` is NULL for a decodable page, else the first of: ``http_status`` (status NULL
     or not 200), ``no_body``, ``bad_json`` (not valid JSON, e.g. cut short) and ``bad_shape``
     (valid JSON, but not an array of 12-element arrays). ``[]`` decodes to no candles.
+
+    The body is parsed once into its own column; later steps only refer to that column, so
+    the optimizer does not copy the parse into every condition that uses it.
     """
-    parsed = _parsed(F.col("body"))
     status_ok = F.col("http_status").isNotNull() & (F.col("http_status") == 200)
+    parsed = pages.withColumn(
+        "_parsed", F.when(status_ok & F.col("body").isNotNull(), F.from_json(F.col("body"), CANDLE_ARRAY))
+    )
     reason = (
         F.when(~status_ok, F.lit("http_status"))
         .when(F.col("body").isNull(), F.lit("no_body"))
-        .when(parsed.isNull() & F.expr("try_parse_json(body)").isNull(), F.lit("bad_json"))
-        .when(~_well_shaped(parsed), F.lit("bad_shape"))
-    )
-    return (
-        pages.withColumn("candles", F.when(status_ok & F.col("body").isNotNull(), parsed))
-        .withColumn("reason", reason)
-        .withColumn("candles", F.when(F.col("reason").isNull(), F.col("candles")))
+        .when(F.col("_parsed").isNull() & F.expr("try_parse_json(body)").isNull(), F.lit("bad_json"))
+        .when(~_well_shaped(F.col("_parsed")), F.lit("bad_shape"))
     )
+    with_reason = parsed.withColumn("reason", reason)
+    return with_reason.withColumn("candles", F.when(F.col("reason").isNull(), F.col("_parsed"))).drop("_parsed")
+
 
+def _typed_candles(exploded: DataFrame, keep: list[str]) -> DataFrame:
+    """Type the positional elements of ``c``: integers by cast, texts by the strict rule.
 
-def _typed_candle(c: Column) -> list[Column]:
-    out = []
-    for i, name in enumerate(WIRE_COLUMNS):
-        if i in WIRE_INTEGER_POSITIONS:
-            out.append(c[i].try_cast("bigint").alias(name))
-        else:
-            out.append(parse_decimal(c[i]).alias(name))
-    return out
+    Staged projections keep each cell trimmed and cast once.
+    """
+    texts = exploded.select(
+        *keep,
+        *[
+            (F.col("c")[i].try_cast("bigint") if i in WIRE_INTEGER_POSITIONS else trim_space(F.col("c")[i])).alias(name)
+            for i, name in enumerate(WIRE_COLUMNS)
+        ],
+    )
+    numbers = texts.select(
+        *keep,
+        *[F.col(n) if n not in TEXT_NUMBER_COLUMNS else decimal_or_null(F.col(n)).alias(n) for n in WIRE_COLUMNS],
+    )
+    return numbers.select(
+        *keep, *[F.col(n) if n not in TEXT_NUMBER_COLUMNS else finite_or_null(F.col(n)).alias(n) for n in WIRE_COLUMNS]
+    )
 
 
 def decode_deliveries(pages: DataFrame) -> DataFrame:
     """Every candle of every decodable landed row, copies of a page included.
 
     Use this where the consumer is a per-key choice (first or latest delivery) that identical
-    copies cannot change; it saves the shuffle that removing copies costs.
+    copies cannot change; it saves the shuffle that removing copies costs. Pages that do not
+    decode carry a NULL array. The outer explode and the filter on its output keep the
+    optimizer from inferring a filter on the array below the explode, which would evaluate
+    the parse again for every page.
     """
-    good = with_decode_status(pages).where(F.col("reason").isNull())
-    exploded = good.select(
-        "page_id", "symbol", "received_at", F.posexplode("candles").alias("pos", "c")
-    )
-    return exploded.select(
-        "page_id", F.col("pos").cast("int").alias("pos"), "symbol", "received_at", *_typed_candle(F.col("c"))
+    exploded = with_decode_status(pages).select(
+        "page_id", "symbol", "received_at", F.posexplode_outer("candles").alias("pos", "c")
     )
+    exploded = exploded.where(F.col("pos").isNotNull()).withColumn("pos", F.col("pos").cast("int"))
+    return _typed_candles(exploded, ["page_id", "pos", "symbol", "received_at"])
 
 
 def decode_pages(pages: DataFrame) -> DataFrame:
     """One typed row per (page_id, pos) of the decodable pages.
 
     Texts that are not finite decimal numbers become NULL; duplicate open times and
-    unfinished candles are kept. Copies of a page collapse map-side before the shuffle.
+    unfinished candles are kept. Copies of a page are identical in every column, so they
+    collapse in a hash aggregate on the whole row, map-side before the shuffle.
     """
-    return decode_deliveries(pages).dropDuplicates(["page_id", "pos"]).select(*DELIVERY_COLUMNS)
+    return decode_deliveries(pages).select(*DELIVERY_COLUMNS).distinct()
 
 
 def quarantine_pages(pages: DataFrame) -> DataFrame:
