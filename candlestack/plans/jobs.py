@@ -337,13 +337,20 @@ def _refresh_into_table(spark, sessions: DataFrame, table_path: str | None) -> D
 
 
 def session_refresh(spark, tables_dir, table_path: str | None = None) -> DataFrame:
-    """Refresh from each symbol's mark with full context and upsert into the session table.
+    """The daily refresh against the stored session table.
 
-    Returns the refreshed rows as stored (a new table holds exactly them).
+    A table that does not exist yet is first filled as the daily job left it at the stored
+    marks. The refresh then reads each symbol's mark and frame context from the table, upserts
+    the recomputed sessions, and the refreshed rows (sessions at or after each mark; all
+    sessions of symbols that had none stored) are returned as read back.
     """
     spark = configure(spark)
-    rows = rf.refresh_sessions(_read(spark, tables_dir, "klines_hourly"), _high_water(spark, tables_dir))
-    return _refresh_into_table(spark, rows, table_path)
+    candles = _read(spark, tables_dir, "klines_hourly")
+    table = session_table(spark, table_path or new_table_path(spark, "daily_sessions"))
+    if not table.exists():
+        table.create(rf.stored_sessions_at_marks(candles, _high_water(spark, tables_dir)))
+    used = rf.refresh_session_table(candles, table)
+    return rf.sessions_from(table.read(), used, "high_water")
 
 
 def session_refresh_lookback40(spark, tables_dir, table_path: str | None = None, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:

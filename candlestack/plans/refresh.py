@@ -119,3 +119,31 @@ def sessions_needing_repair(deliveries: DataFrame, marks: DataFrame) -> DataFram
         .groupBy("symbol", F.col("session").alias("open_time"))
         .agg(F.count(F.lit(1)).alias("candles"))
     )
+
+
+def stored_sessions_at_marks(candles: DataFrame, high_water: DataFrame) -> DataFrame:
+    """The session table as the daily job left it: each marked symbol's sessions up to and
+    including its mark, with full-history statistics."""
+    marked = high_water.where(F.col("high_water").isNotNull())
+    return (
+        session_metrics(candles)
+        .join(marked, "symbol")
+        .where(F.col("open_time") <= F.col("high_water"))
+        .drop("high_water")
+    )
+
+
+def refresh_session_table(candles: DataFrame, table) -> DataFrame:
+    """The daily refresh against a stored session table (a ``KeyedTable``).
+
+    Each symbol's high-water mark is the latest session stored in the table, and the frame
+    context comes from the stored sessions before it, so only the candles from the 29th-latest
+    stored session on are read. The recomputed sessions are upserted; nothing is deleted, and
+    a rerun without new candles rewrites the same values. Returns the marks that were used.
+    """
+    stored = table.read().select("symbol", "open_time")
+    # Materialised before the upsert moves the marks; one small row per symbol.
+    high_water = stored.groupBy("symbol").agg(F.max("open_time").alias("high_water")).checkpoint(eager=True)
+    rows = refresh_sessions(candles, high_water, sessions_before=stored)
+    table.upsert(rows)
+    return high_water

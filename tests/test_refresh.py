@@ -88,3 +88,20 @@ def test_latest_session_is_the_last_with_data(spark):
     row = s.withColumn("iso", iso_local_time("open_time")).first()
     assert row["iso"] == "2024-01-04T11:00:00+03:00"
     assert all(row[c] is None for c in s.columns[8:])
+
+
+def test_stored_table_refresh_reads_its_own_marks_and_reruns_cleanly(spark, scratch):
+    from candlestack.plans.refresh import refresh_session_table, stored_sessions_at_marks
+    from candlestack.plans.storage import session_table
+
+    c = daily_candles(spark, tuple(range(60, 72)))
+    table = session_table(spark, f"{scratch}/sessions")
+    table.create(stored_sessions_at_marks(c, marks(spark)))
+    assert table.read().count() == 91 - 12
+    used = refresh_session_table(c, table)
+    assert used.first()["high_water"] == DAY0 + dt.timedelta(days=90)
+    after = rows_of(table.read(), *table.columns)
+    want = session_metrics(c)
+    assert after == rows_of(want, *want.columns)
+    refresh_session_table(c, table)
+    assert rows_of(table.read(), *table.columns) == after
