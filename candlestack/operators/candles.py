@@ -95,18 +95,18 @@ def revised_candles(decoded: DataFrame) -> DataFrame:
     )
 
 
-def concat_pages(pages_with_status: DataFrame, decoded: DataFrame) -> DataFrame:
+def concat_pages(decoded: DataFrame) -> DataFrame:
     """Number each symbol's candle rows 1, 2, 3, ... in arrival order (received_at, page_id,
     pos), keeping every row, repeated open times included.
 
-    ``pages_with_status`` comes from ``sources.pages.with_decode_status``. Only one row per
-    page is ranked: a candle's number is the count of candles on earlier pages plus its
-    position, so no task ever holds a whole symbol.
+    ``decoded`` holds one row per (page_id, pos), as ``sources.pages.decode_pages`` gives.
+    Only one row per page is ranked: a candle's number is the count of candles on earlier
+    pages plus its position, so no task ever holds a whole symbol.
     """
-    page_sizes = (
-        pages_with_status.where(F.col("reason").isNull())
-        .select("page_id", "symbol", "received_at", F.size("candles").alias("n"))
-        .dropDuplicates(["page_id"])
+    page_sizes = decoded.groupBy("page_id").agg(
+        F.any_value("symbol").alias("symbol"),
+        F.any_value("received_at").alias("received_at"),
+        F.count(F.lit(1)).alias("n"),
     )
     offsets = running_offset(
         page_sizes,

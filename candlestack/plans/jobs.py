@@ -79,8 +79,7 @@ def candle_source(spark, tables_dir, start=HISTORY_FIRST_HOUR, end=HISTORY_LAST_
 
 
 def concat_pages(spark, tables_dir) -> DataFrame:
-    pages = _read(spark, tables_dir, "kline_pages")
-    return cd.concat_pages(pg.with_decode_status(pages), pg.decode_pages(pages))
+    return cd.concat_pages(pg.decode_pages(_read(spark, tables_dir, "kline_pages")))
 
 
 def revised_candles(spark, tables_dir) -> DataFrame:

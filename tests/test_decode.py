@@ -80,7 +80,7 @@ def test_undecodable_pages_are_quarantined_with_a_reason(spark):
 
 
 def test_arrival_numbers_count_earlier_pages(spark):
-    got = concat_pages(with_decode_status(three_pages(spark)), decode_pages(three_pages(spark)))
+    got = concat_pages(decode_pages(three_pages(spark)))
     assert rows_of(got, "arrival_no", "page_id", "pos") == [(1, 1, 0), (2, 1, 1), (3, 2, 0), (4, 2, 1)]
 
 
