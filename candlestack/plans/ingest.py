@@ -5,6 +5,7 @@ The audit and the plan are one small row per watched symbol; they meet the large
 side in joins that adaptive execution broadcasts once it has measured them.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,7 +22,13 @@ from candlestack.operators.candles import (
 from candlestack.operators.merge import merge_by_key
 from candlestack.operators.quality import integrity_audit, missing_in_ranges
 from candlestack.schemas import KLINES_HOURLY
-from candlestack.sources.pages import decode_deliveries
+from candlestack.sources.pages import (
+    bad_cell_report,
+    decode_deliveries,
+    deliveries_from_status,
+    quarantine_pages,
+    with_decode_status,
+)
 
 
 def _ts(value):
@@ -88,31 +95,61 @@ def candle_source(pages: DataFrame, start, end, as_of) -> DataFrame:
     return as_candle_table(first_received(ranged, keep_provenance=False))
 
 
-def load_batch(pages: DataFrame, ranges: DataFrame, as_of) -> DataFrame:
+def load_batch(pages: DataFrame, ranges: DataFrame, as_of, parsed: bool = False) -> DataFrame:
     """Candles finished at arrival, from pages received by ``as_of``, inside each symbol's
     planned range; per key the latest page wins, the lowest position within it.
 
     Symbols without a planned range (including symbols outside the watch list) load nothing.
+    ``parsed`` says that ``pages`` already carries ``with_decode_status`` columns.
     """
-    deliveries = finished_at_arrival(received_by(decode_deliveries(pages), _ts(as_of)))
+    decoded = deliveries_from_status(pages) if parsed else decode_deliveries(pages)
+    deliveries = finished_at_arrival(received_by(decoded, _ts(as_of)))
     in_range = deliveries.join(ranges, "symbol").where(
         (F.col("open_time") >= F.col("start_ms")) & (F.col("open_time") <= F.col("end_ms"))
     )
     return as_candle_table(latest_delivered(in_range.drop("start_ms", "end_ms")))
 
 
-def ingest(markets: DataFrame, candles: DataFrame, pages: DataFrame, as_of) -> dict[str, DataFrame]:
-    """Plan, batch, gap report and merged table of one hourly load, as lazy DataFrames."""
+def ingest(markets: DataFrame, candles: DataFrame, pages: DataFrame, as_of, parsed: bool = False) -> dict[str, DataFrame]:
+    """Plan, batch, reports and merged table of one hourly load, as lazy DataFrames.
+
+    Only pages received by ``as_of`` take part. ``parsed`` says that ``pages`` already
+    carries ``with_decode_status`` columns (parse once, persist, and pass it here when
+    several of the outputs are written).
+    """
+    pages = received_by(pages, _ts(as_of))
     plan = backfill_range(markets, candles, as_of)
     ranges = planned_ranges(plan)
-    batch = load_batch(pages, ranges, as_of)
+    batch = load_batch(pages, ranges, as_of, parsed=parsed)
     return {
         "plan": plan,
         "batch": batch,
         "gaps": missing_in_ranges(ranges, batch),
+        "quarantine": quarantine_pages(pages, parsed=parsed),
+        "bad_cells": bad_cell_report(pages, parsed=parsed),
         "merged": as_candle_table(merge_by_key(as_candle_table(candles), batch)),
     }
 
 
+def run_ingest(markets: DataFrame, table, pages: DataFrame, as_of, reports_path: str) -> dict[str, DataFrame]:
+    """One hourly load against a stored candle table (a ``KeyedTable``).
+
+    The page bodies are parsed once and kept for the batch and the three reports, which are
+    written below ``reports_path`` (``quarantine``, ``bad_cells``, ``gaps``) before the batch
+    is upserted. A rerun with the same input rewrites the same rows and reports.
+    """
+    status = with_decode_status(received_by(pages, _ts(as_of))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        run = ingest(markets, table.read(), status, as_of, parsed=True)
+        run["batch"] = run["batch"].persist(StorageLevel.MEMORY_AND_DISK)
+        for name in ("quarantine", "bad_cells", "gaps"):
+            run[name].write.mode("overwrite").parquet(f"{reports_path}/{name}")
+        table.upsert(run["batch"])
+        run["batch"].unpersist()
+        return run
+    finally:
+        status.unpersist()
+
+
 def empty_candles(spark) -> DataFrame:
     return spark.createDataFrame([], KLINES_HOURLY)

@@ -192,23 +192,33 @@ def ingest_gap_report(spark, tables_dir, as_of=AS_OF) -> DataFrame:
     return _ingest(spark, tables_dir, as_of)["gaps"]
 
 
-def hourly_ingest(spark, tables_dir, as_of=AS_OF, table_path: str | None = None) -> DataFrame:
-    """Run the hourly load against a stored copy of the candle table and return the table."""
+def hourly_ingest(
+    spark, tables_dir, as_of=AS_OF, table_path: str | None = None, reports_path: str | None = None
+) -> DataFrame:
+    """Run the hourly load against a stored copy of the candle table and return the table.
+
+    The quarantined pages, the bad-cell counts and the missing hours of each planned range are
+    written below ``reports_path``.
+    """
     spark = configure(spark)
     table = candle_table(spark, table_path or new_table_path(spark, "klines_hourly"))
     if not table.exists():
         table.create(_read(spark, tables_dir, "klines_hourly"))
-    run = _ingest(spark, tables_dir, as_of, stored=table.read())
-    table.upsert(run["batch"])
+    reports = reports_path or new_table_path(spark, "ingest_reports")
+    ig.run_ingest(_read(spark, tables_dir, "markets"), table, _read(spark, tables_dir, "kline_pages"), as_of, reports)
     return table.read()
 
 
-def initial_backfill(spark, tables_dir, as_of=AS_OF, table_path: str | None = None) -> DataFrame:
-    """First run: create the candle table from the landed pages alone."""
+def initial_backfill(
+    spark, tables_dir, as_of=AS_OF, table_path: str | None = None, reports_path: str | None = None
+) -> DataFrame:
+    """First run: create an empty candle table with its declared schema and load every
+    watched symbol's full history range from the landed pages alone."""
     spark = configure(spark)
-    run = _ingest(spark, tables_dir, as_of, stored=ig.empty_candles(spark))
     table = candle_table(spark, table_path or new_table_path(spark, "klines_hourly"))
-    table.create(run["batch"])
+    table.create(ig.empty_candles(spark))
+    reports = reports_path or new_table_path(spark, "ingest_reports")
+    ig.run_ingest(_read(spark, tables_dir, "markets"), table, _read(spark, tables_dir, "kline_pages"), as_of, reports)
     return table.read()
 
 

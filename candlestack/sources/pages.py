@@ -68,6 +68,13 @@ def _typed_candles(exploded: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
+def deliveries_from_status(status: DataFrame) -> DataFrame:
+    """``decode_deliveries`` for pages that already went through ``with_decode_status``."""
+    exploded = status.select("page_id", "symbol", "received_at", F.posexplode_outer("candles").alias("pos", "c"))
+    exploded = exploded.where(F.col("pos").isNotNull()).withColumn("pos", F.col("pos").cast("int"))
+    return _typed_candles(exploded, ["page_id", "pos", "symbol", "received_at"])
+
+
 def decode_deliveries(pages: DataFrame) -> DataFrame:
     """Every candle of every decodable landed row, copies of a page included.
 
@@ -77,11 +84,7 @@ def decode_deliveries(pages: DataFrame) -> DataFrame:
     optimizer from inferring a filter on the array below the explode, which would evaluate
     the parse again for every page.
     """
-    exploded = with_decode_status(pages).select(
-        "page_id", "symbol", "received_at", F.posexplode_outer("candles").alias("pos", "c")
-    )
-    exploded = exploded.where(F.col("pos").isNotNull()).withColumn("pos", F.col("pos").cast("int"))
-    return _typed_candles(exploded, ["page_id", "pos", "symbol", "received_at"])
+    return deliveries_from_status(with_decode_status(pages))
 
 
 def decode_pages(pages: DataFrame) -> DataFrame:
@@ -94,9 +97,13 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     return decode_deliveries(pages).select(*DELIVERY_COLUMNS).distinct()
 
 
-def quarantine_pages(pages: DataFrame) -> DataFrame:
-    """One row per distinct page that cannot be decoded, with the reason, to keep aside and retry."""
-    bad = with_decode_status(pages).where(F.col("reason").isNotNull())
+def quarantine_pages(pages: DataFrame, parsed: bool = False) -> DataFrame:
+    """One row per distinct page that cannot be decoded, with the reason, to keep aside and retry.
+
+    ``parsed`` says that ``pages`` already carries ``with_decode_status`` columns.
+    """
+    status = pages if parsed else with_decode_status(pages)
+    bad = status.where(F.col("reason").isNotNull())
     return bad.groupBy("page_id").agg(
         F.any_value("symbol").alias("symbol"),
         F.any_value("received_at").alias("received_at"),
@@ -109,14 +116,15 @@ def _not_number_at(i: int):
     return lambda c: ~is_decimal(c[i])
 
 
-def bad_cell_report(pages: DataFrame) -> DataFrame:
+def bad_cell_report(pages: DataFrame, parsed: bool = False) -> DataFrame:
     """Per numeric text column: candle cells, cells that are not numbers, and whether the
     all-or-nothing conversion would keep that column as text.
 
     Counting happens per page inside the parsed array, so only one small row per page is
     shuffled to remove page copies.
     """
-    good = with_decode_status(pages).where(F.col("reason").isNull())
+    status = pages if parsed else with_decode_status(pages)
+    good = status.where(F.col("reason").isNull())
     positions = {name: i for i, name in enumerate(WIRE_COLUMNS)}
     per_page = good.select(
         "page_id",
