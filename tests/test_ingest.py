@@ -5,7 +5,8 @@ from candlestack.schemas import CANDLE_COLUMNS, KLINES_HOURLY
 
 
 def sorted_rows(df):
-    return sorted(tuple(r) for r in df.select(*CANDLE_COLUMNS).collect())
+    rows = [tuple(r) for r in df.select(*CANDLE_COLUMNS).collect()]
+    return sorted(rows, key=lambda r: tuple((v is None, 0 if v is None else v) for v in r))
 
 
 def test_hourly_ingest_writes_reports_and_reruns_cleanly(spark, data_root, scratch):
