@@ -389,6 +389,17 @@ def from_local_time(spark, tables_dir) -> DataFrame:
     return rf.marks_as_instants(_read(spark, tables_dir, "session_marks"))
 
 
+def system_replay(spark, tables_dir, until=AS_OF, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The session table the running system would hold at ``until`` after replaying hourly
+    loads and daily refreshes over the landed pages in arrival order (see ``plans.replay``)."""
+    from candlestack.plans import replay
+
+    pages = cd.received_by(pg.decode_deliveries(_read(spark, tables_dir, "kline_pages")), _ts(until))
+    watched = _read(spark, tables_dir, "markets").select("symbol")
+    candles = replay.stored_candle_arrivals(_read(spark, tables_dir, "klines_hourly"), pages, watched)
+    return replay.replay_sessions(candles, until, lookback_days)
+
+
 # Clock functions over the request log -------------------------------------------------------
 
 

@@ -588,6 +588,54 @@ SELECT request_id, {BASE_COLS}, {STAT_COLS}, strftime(open_time + INTERVAL 3 HOU
 FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY open_time DESC) AS rr FROM st) WHERE rr = 1
 """
 
+# Replay up to 2025-07-01 00:30 UTC: the last refresh ran at 2025-06-30 08:05 UTC.
+SYSTEM_REPLAY = f"""
+WITH {DECODED_CTE}, firsts AS (
+  SELECT * FROM (
+    SELECT d.*, row_number() OVER (PARTITION BY symbol, open_time ORDER BY received_at, page_id, pos) AS r
+    FROM decoded d
+    WHERE open_time IS NOT NULL AND close_time < epoch_ms(received_at)
+      AND received_at <= TIMESTAMPTZ '2025-07-01 00:30:00+00' AND symbol IN (SELECT symbol FROM markets)
+  ) WHERE r = 1
+), loaded AS (
+  SELECT symbol, open_time, open_price, high_price, low_price, close_price, NULL::BIGINT AS arrived_ms FROM klines_hourly
+  UNION ALL
+  SELECT f.symbol, f.open_time, f.open_price, f.high_price, f.low_price, f.close_price, epoch_ms(f.received_at)
+  FROM firsts f WHERE NOT EXISTS (SELECT 1 FROM klines_hourly k WHERE k.symbol = f.symbol AND k.open_time = f.open_time)
+), {_ohlc_cte('loaded', _session_ms('open_time'), 'final')}, timed AS (
+  SELECT symbol, epoch_ms(open_time) AS s,
+    least(coalesce(lead(epoch_ms(open_time)) OVER (PARTITION BY symbol ORDER BY open_time) + 86400000 + 300000,
+                   epoch_ms(TIMESTAMP '2025-06-30 08:05:00')),
+          epoch_ms(TIMESTAMP '2025-06-30 08:05:00')) AS refresh_ms
+  FROM final
+), targets AS (SELECT * FROM timed WHERE s + 86400000 + 300000 <= refresh_ms),
+ctx AS (
+  SELECT t.symbol || '|' || CAST(t.s AS VARCHAR) AS ask, t.s, l.*
+  FROM targets t JOIN loaded l ON l.symbol = t.symbol
+  WHERE l.open_time >= t.s - 40 * CAST(86400000 AS BIGINT) AND l.open_time < t.s + 86400000
+    AND l.open_time + 3600000 <= t.refresh_ms AND (l.arrived_ms IS NULL OR l.arrived_ms <= t.refresh_ms)
+), c_in AS (
+  SELECT ask, s, symbol, open_time, {_session_ms('open_time')} AS session_ms,
+    CASE WHEN isnan(open_price) THEN NULL ELSE open_price END AS o,
+    CASE WHEN isnan(high_price) THEN NULL ELSE high_price END AS h,
+    CASE WHEN isnan(low_price) THEN NULL ELSE low_price END AS l,
+    CASE WHEN isnan(close_price) THEN NULL ELSE close_price END AS c
+  FROM ctx
+), c_all AS (
+  SELECT ask, s, symbol, session_ms,
+    arg_min(o, open_time) FILTER (WHERE o IS NOT NULL) AS open_price, max(h) AS high_price, min(l) AS low_price,
+    arg_max(c, open_time) FILTER (WHERE c IS NOT NULL) AS close_price
+  FROM c_in GROUP BY 1, 2, 3, 4
+), c_s AS (
+  SELECT ask, s, symbol, make_timestamp(session_ms * 1000) AS open_time, open_price, high_price, low_price, close_price,
+    abs(open_price - close_price) AS volatility, high_price - low_price AS "range"
+  FROM c_all WHERE open_price IS NOT NULL AND high_price IS NOT NULL AND low_price IS NOT NULL AND close_price IS NOT NULL
+), st AS (
+  SELECT s, {BASE_COLS}, {_stat_exprs('ask')[0]} FROM c_s WINDOW {_stat_exprs('ask')[1]}
+)
+SELECT {BASE_COLS}, {STAT_COLS} FROM st WHERE epoch_ms(open_time) = s
+"""
+
 # Query name -> statement, for every job that has one.
 BY_QUERY = {
     "answer_api_requests": ANSWER_API_REQUESTS,
@@ -638,6 +686,7 @@ BY_QUERY = {
     "rolling_p75": ROLLING_P75,
     "rolling_p90": ROLLING_P90,
     "scan_candles_since": SCAN_CANDLES_SINCE,
+    "system_replay": SYSTEM_REPLAY,
     "scan_sessions": SCAN_SESSIONS,
     "session_high_water": SESSION_HIGH_WATER,
     "session_metrics": SESSION_METRICS,
