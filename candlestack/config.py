@@ -30,7 +30,7 @@ STATISTICS = (
     ("p90", 0.9),
 )
 
-# Context the incremental refresh reads in the original 40-day mode, and the live window.
+# Days of candles the refresh reads in its 40-day context mode, and the live window.
 LOOKBACK_DAYS = 40
 
 # History endpoint: default and allowed number of sessions.

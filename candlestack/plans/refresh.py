@@ -2,8 +2,8 @@
 
 A refresh recomputes the sessions from each symbol's high-water mark on. Their trailing
 statistics need the 29 sessions before the mark, so the candles read start at the 29th-latest
-session before it; in the 40-day mode they start 40 days before the mark instead, as the
-original job did, which leaves frames short when sessions are missing.
+session before it; in the 40-day mode they start 40 days before the mark instead, which
+leaves frames short when 12 or more of those days have no session.
 """
 
 from pyspark.sql import DataFrame, Window

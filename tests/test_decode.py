@@ -4,18 +4,18 @@ from candlestack.operators.candles import concat_pages, first_received, latest_d
 from candlestack.sources.pages import bad_cell_report, decode_deliveries, decode_pages, quarantine_pages, with_decode_status
 from tests.builders import ms, page, pages, rows_of
 
-C1 = [1704099600000, "101", "104", "100", "103", "2.5", 1704103199999, "255", 7, "1", "102", "0"]
-C0 = [1704096000000, "100", "102", "99", "101", "1.5", 1704099599999, "151", 4, "1", "101", "0"]
-C1_REVISED = [1704099600000, "900", "900", "900", "900", "1", 1704103199999, "900", 1, "1", "900", "0"]
-C2_BAD_VOLUME = [1704103200000, "103", "105", "102", "104", "bad", 1704106799999, "310", 9, "2", "207", "0"]
+CANDLE_0900 = [1704099600000, "101", "104", "100", "103", "2.5", 1704103199999, "255", 7, "1", "102", "0"]
+CANDLE_0800 = [1704096000000, "100", "102", "99", "101", "1.5", 1704099599999, "151", 4, "1", "101", "0"]
+REVISED_0900 = [1704099600000, "900", "900", "900", "900", "1", 1704103199999, "900", 1, "1", "900", "0"]
+BAD_VOLUME_1000 = [1704103200000, "103", "105", "102", "104", "bad", 1704106799999, "310", 9, "2", "207", "0"]
 
 
 def three_pages(spark):
     return pages(
         spark,
         [
-            page(1, "AAA", "2024-01-01 11:00", [C1, C0]),
-            page(2, "AAA", "2024-01-01 12:00", [C1_REVISED, C2_BAD_VOLUME]),
+            page(1, "AAA", "2024-01-01 11:00", [CANDLE_0900, CANDLE_0800]),
+            page(2, "AAA", "2024-01-01 12:00", [REVISED_0900, BAD_VOLUME_1000]),
             page(3, "AAA", "2024-01-01 13:00", []),
         ],
     )
@@ -67,8 +67,8 @@ def test_undecodable_pages_are_quarantined_with_a_reason(spark):
             page(6, "AAA", "2024-01-01 10:00", "[[1,2,3]]"),
             page(7, "AAA", "2024-01-01 10:00", "[]"),
             page(7, "AAA", "2024-01-01 10:00", "[]"),
-            page(8, "AAA", "2024-01-01 10:00", [C0]),
-            page(8, "AAA", "2024-01-01 10:00", [C0]),
+            page(8, "AAA", "2024-01-01 10:00", [CANDLE_0800]),
+            page(8, "AAA", "2024-01-01 10:00", [CANDLE_0800]),
         ],
     )
     assert rows_of(quarantine_pages(bad), "page_id", "reason") == [

@@ -99,3 +99,23 @@ def test_short_histories_have_no_statistics(spark, n):
     rows = [(i * 24, 10.0, 1.0, 1.0, 0.5, "AAA") for i in range(n - 1)]
     s = session_metrics(frame(spark, rows)).toPandas()
     assert s[f"vol_ma_{n}"].isna().all()
+
+
+def test_long_horizon_quantiles_keep_rank_error_under_one_percent(spark, data_root):
+    from candlestack.operators.reports import QUANTILE_COLUMNS, long_horizon_quantiles
+    from candlestack.sources.tables import read_table
+
+    sessions = session_metrics(read_table(spark, f"{data_root}/sf0.01", "klines_hourly"))
+    got = {r["symbol"]: r for r in long_horizon_quantiles(sessions).collect()}
+    pdf = sessions.select("symbol", "volatility", "range").toPandas()
+    for sym, g in pdf.groupby("symbol"):
+        assert got[sym]["sessions"] == len(g)
+        for prefix, src in METRICS:
+            values = np.sort(g[src].to_numpy())
+            previous = -np.inf
+            for name, q in QUANTILE_COLUMNS:
+                v = got[sym][f"{prefix}_{name}_all"]
+                below, at_or_below = (values < v).mean(), (values <= v).mean()
+                assert below <= q + 0.01 and at_or_below >= q - 0.01
+                assert v >= previous
+                previous = v
