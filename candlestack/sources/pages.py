@@ -8,7 +8,7 @@ candle arrays. Pages decode on the executors that read them (no shuffle); copies
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlestack.functions.numbers import decimal_or_null, finite_or_null, is_decimal, trim_space
+from candlestack.functions.numbers import decimal_or_null, finite_or_null, trim_space
 from candlestack.schemas import TEXT_NUMBER_COLUMNS, WIRE_COLUMNS, WIRE_INTEGER_POSITIONS
 
 CANDLE_ARRAY = "array<array<string>>"
@@ -112,36 +112,26 @@ def quarantine_pages(pages: DataFrame, parsed: bool = False) -> DataFrame:
     )
 
 
-def _not_number_at(i: int):
-    return lambda c: ~is_decimal(c[i])
-
-
 def bad_cell_report(pages: DataFrame, parsed: bool = False) -> DataFrame:
     """Per numeric text column: candle cells, cells that are not numbers, and whether the
     all-or-nothing conversion would keep that column as text.
 
-    Counting happens per page inside the parsed array, so only one small row per page is
-    shuffled to remove page copies.
+    Typed candles are counted per page, which combines map-side; a page landed k times
+    contributes k identical copies of each of its n rows (positions 0 to n-1), so dividing by
+    k = rows / n counts each page once without shuffling the candles themselves.
     """
     status = pages if parsed else with_decode_status(pages)
-    good = status.where(F.col("reason").isNull())
-    positions = {name: i for i, name in enumerate(WIRE_COLUMNS)}
-    per_page = good.select(
-        "page_id",
-        F.size("candles").cast("bigint").alias("cells"),
-        *[
-            F.size(F.filter("candles", _not_number_at(positions[name])))
-            .cast("bigint")
-            .alias(name)
-            for name in TEXT_NUMBER_COLUMNS
-        ],
-    )
-    distinct_pages = per_page.groupBy("page_id").agg(
-        *[F.any_value(c).alias(c) for c in ["cells"] + TEXT_NUMBER_COLUMNS]
+    typed = deliveries_from_status(status)
+    per_page = typed.groupBy("page_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        (F.max("pos") + 1).cast("bigint").alias("_n"),
+        *[F.count_if(F.col(c).isNull()).alias(c) for c in TEXT_NUMBER_COLUMNS],
     )
-    totals = distinct_pages.agg(
-        F.sum("cells").alias("cells"), *[F.sum(c).alias(c) for c in TEXT_NUMBER_COLUMNS]
+    once = per_page.select(
+        F.col("_n").alias("cells"),
+        *[(F.col(c) * F.col("_n") / F.col("_rows")).cast("bigint").alias(c) for c in TEXT_NUMBER_COLUMNS],
     )
+    totals = once.agg(F.sum("cells").alias("cells"), *[F.sum(c).alias(c) for c in TEXT_NUMBER_COLUMNS])
     stacked = ", ".join(f"'{c}', `{c}`" for c in TEXT_NUMBER_COLUMNS)
     report = totals.selectExpr(
         "cells", f"stack({len(TEXT_NUMBER_COLUMNS)}, {stacked}) AS (column_name, bad_cells)"
