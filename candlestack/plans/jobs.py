@@ -212,11 +212,13 @@ def hourly_ingest(
 def initial_backfill(
     spark, tables_dir, as_of=AS_OF, table_path: str | None = None, reports_path: str | None = None
 ) -> DataFrame:
-    """First run: create an empty candle table with its declared schema and load every
-    watched symbol's full history range from the landed pages alone."""
+    """First run: load every watched symbol's full history range from the landed pages alone.
+
+    The stored table does not exist yet, so every symbol audits empty; the first upsert
+    creates the table with its declared schema from the batch.
+    """
     spark = configure(spark)
     table = candle_table(spark, table_path or new_table_path(spark, "klines_hourly"))
-    table.create(ig.empty_candles(spark))
     reports = reports_path or new_table_path(spark, "ingest_reports")
     ig.run_ingest(_read(spark, tables_dir, "markets"), table, _read(spark, tables_dir, "kline_pages"), as_of, reports)
     return table.read()
