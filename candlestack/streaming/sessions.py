@@ -8,24 +8,35 @@ available on streams, so each micro-batch adds the trailing statistics from the
 predecessors of its sessions and upserts them into the session table.
 
 Live session: every micro-batch merges its candles (the unfinished hour included) into a
-candle table, then recomputes the latest session of each symbol it touched and upserts it
-into a table keyed by symbol.
+candle table, aggregates again only the sessions those candles fall in (reading just their
+month partitions), keeps the per-session prices in a state table, and recomputes the latest
+session of each touched symbol from its last 30 stored sessions into a table keyed by symbol.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from candlestack.config import PRICE_COLUMNS, SESSION_START_HOUR_UTC, WINDOWS
 from candlestack.operators.candles import finished_at_arrival
-from candlestack.operators.metrics import session_metrics
 from candlestack.operators.reports import latest_session
 from candlestack.operators.rolling import add_rolling_statistics
-from candlestack.operators.sessions import with_moves
-from candlestack.plans.storage import KeyedTable, session_table
+from candlestack.functions.timeutil import session_start_ms
+from candlestack.operators.sessions import session_aggregates, with_moves
+from candlestack.plans.storage import PARTITION_COL, KeyedTable, candle_month, session_month, session_table
 from candlestack.schemas import SESSION_COLUMNS, SESSIONS
 from candlestack.sources.pages import decode_deliveries
-from candlestack.streaming.common import keep_latest, landed_pages, seed_tracked_table, tracked_candle_table, tracked_winners
+from candlestack.streaming.common import (
+    TRACKED_CANDLES,
+    keep_latest,
+    landed_pages,
+    seed_tracked_table,
+    tracked_candle_table,
+    tracked_winners,
+)
+
+TRACKED_STORED = T.StructType(TRACKED_CANDLES.fields + [T.StructField(PARTITION_COL, T.StringType())])
 
 
 def closed_session_stream(pages: DataFrame, delay: str = "5 minutes", start_hour_utc: int = SESSION_START_HOUR_UTC) -> DataFrame:
@@ -102,14 +113,29 @@ def start_closed_sessions(
 
 LIVE_SESSIONS = SESSIONS
 
+# Per (symbol, session) price aggregates of the live stream, incomplete sessions included so
+# that a session that loses a price disappears from the statistics.
+SESSION_STATE = T.StructType(
+    [
+        T.StructField("symbol", T.StringType()),
+        T.StructField("open_time", T.TimestampType()),
+        *[T.StructField(c, T.DoubleType()) for c in PRICE_COLUMNS],
+    ]
+)
+
 
 def live_table(spark: SparkSession, path: str) -> KeyedTable:
     """One row per symbol: its latest session with statistics."""
     return KeyedTable(spark, path, LIVE_SESSIONS, ["symbol"], None)
 
 
-def live_micro_batch(spark: SparkSession, candle_path: str, live_path: str):
+def session_state_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, SESSION_STATE, ["symbol", "open_time"], session_month())
+
+
+def live_micro_batch(spark: SparkSession, candle_path: str, live_path: str, frames: int = max(WINDOWS)):
     candles = tracked_candle_table(spark, candle_path)
+    state = session_state_table(spark, f"{live_path}/_sessions")
     live = live_table(spark, live_path)
 
     def run(pages: DataFrame, epoch_id: int) -> None:
@@ -117,9 +143,18 @@ def live_micro_batch(spark: SparkSession, candle_path: str, live_path: str):
         try:
             if not candles.upsert(winners, resolve=keep_latest):
                 return
-            touched = winners.select("symbol").distinct()
-            history = candles.read().join(touched, "symbol", "left_semi")
-            live.upsert(latest_session(session_metrics(history)))
+            # Only the sessions this batch touched are aggregated again, from their candles.
+            touched = winners.select("symbol", session_start_ms("open_time").alias("_s")).distinct()
+            months = winners.select(candle_month().alias(PARTITION_COL)).distinct()
+            stored = spark.read.schema(TRACKED_STORED).parquet(candle_path).join(months, PARTITION_COL, "left_semi")
+            in_touched = stored.withColumn("_s", session_start_ms("open_time")).join(touched, ["symbol", "_s"], "left_semi")
+            state.upsert(session_aggregates(in_touched).drop("candles"))
+            # Statistics of each touched symbol's latest session need its last sessions only.
+            symbols = touched.select("symbol").distinct()
+            complete = state.read().join(symbols, "symbol", "left_semi").na.drop(how="any", subset=list(PRICE_COLUMNS))
+            newest_first = Window.partitionBy("symbol").orderBy(F.col("open_time").desc())
+            recent = complete.withColumn("_r", F.row_number().over(newest_first)).where(F.col("_r") <= frames).drop("_r")
+            live.upsert(latest_session(add_rolling_statistics(with_moves(recent))))
         finally:
             winners.unpersist()
 
