@@ -5,6 +5,8 @@ The audit and the plan are one small row per watched symbol; they meet the large
 side in joins that adaptive execution broadcasts once it has measured them.
 """
 
+import uuid
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -135,15 +137,17 @@ def run_ingest(markets: DataFrame, table, pages: DataFrame, as_of, reports_path:
     """One hourly load against a stored candle table (a ``KeyedTable``).
 
     The page bodies are parsed once and kept for the batch and the three reports, which are
-    written below ``reports_path`` (``quarantine``, ``bad_cells``, ``gaps``) before the batch
-    is upserted. A rerun with the same input rewrites the same rows and reports.
+    written below ``reports_path`` (``quarantine``, ``bad_cells``, ``gaps``, one ``run=``
+    folder per load) before the batch is upserted. A rerun with the same input leaves the
+    table as it was.
     """
     status = with_decode_status(received_by(pages, _ts(as_of))).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         run = ingest(markets, table.read(), status, as_of, parsed=True)
         run["batch"] = run["batch"].persist(StorageLevel.MEMORY_AND_DISK)
+        stamp = uuid.uuid4().hex[:12]
         for name in ("quarantine", "bad_cells", "gaps"):
-            run[name].write.mode("overwrite").parquet(f"{reports_path}/{name}")
+            run[name].write.parquet(f"{reports_path}/{name}/run={stamp}")
         table.upsert(run["batch"])
         run["batch"].unpersist()
         return run

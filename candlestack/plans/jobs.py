@@ -130,7 +130,8 @@ def upsert(spark, tables_dir, table_path: str | None = None) -> DataFrame:
     spark = configure(spark)
     target, batch = merged_batch(spark, tables_dir)
     table = candle_table(spark, table_path or new_table_path(spark, "klines_hourly"))
-    table.create(target)
+    if not table.exists():
+        table.create(target)
     table.upsert(batch)
     table.upsert(batch)
     table.upsert(batch.where(F.lit(False)))
@@ -316,8 +317,8 @@ def session_json(spark, tables_dir, folder: str | None = None) -> DataFrame:
     spark = configure(spark)
     records = rp.session_json(_sessions(spark, tables_dir))
     folder = folder or new_table_path(spark, "session_json")
-    records.write.mode("overwrite").parquet(folder + "/index")
-    records.select("record").write.mode("overwrite").text(folder + "/records")
+    records.write.parquet(folder + "/index")
+    records.select("record").write.text(folder + "/records")
     return spark.read.parquet(folder + "/index")
 
 
