@@ -152,6 +152,8 @@ WHERE open_price IS NULL OR high_price IS NULL OR low_price IS NULL OR close_pri
 """
 
 SESSIONS_CUSTOM_START = SESSION_METRICS
+# Sessions from 03:00 UTC instead of 08:00.
+SESSION_METRICS_FROM_0300 = f"WITH {_metrics_cte('klines_hourly', _session_ms('open_time', 3))} SELECT * FROM metrics"
 WALL_CLOCK_SESSIONS = SESSION_METRICS
 SCAN_SESSIONS = SESSION_METRICS
 

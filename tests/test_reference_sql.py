@@ -15,3 +15,10 @@ def test_job_matches_reference(spark, data_root, folder, name):
     actual = getattr(jobs, name)(spark, tables).toPandas()
     expected = duckdb_frame(tables, reference_sql.BY_QUERY[name])
     assert mismatches(actual, expected) == []
+
+
+def test_custom_start_hour_matches_reference(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    actual = jobs.sessions_custom_start(spark, tables, start_hour=3).toPandas()
+    expected = duckdb_frame(tables, reference_sql.SESSION_METRICS_FROM_0300)
+    assert mismatches(actual, expected) == []

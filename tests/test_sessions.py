@@ -73,3 +73,22 @@ def test_symbols_are_independent(spark):
     both = session_metrics(a.unionByName(b))
     alone = session_metrics(a)
     assert rows_of(both.where("symbol = 'AAA'"), *alone.columns) == rows_of(alone, *alone.columns)
+
+
+def test_wall_clock_sessions_follow_the_offset_change(spark):
+    from candlestack.operators.sessions import wall_clock_sessions
+
+    # Moscow moved from UTC+4 to UTC+3 on 2014-10-26, so 11:00 local moved from 07:00 to 08:00 UTC.
+    rows = [
+        ("2014-10-24 07:00", 1.0, 2.0, 0.5, 1.5),
+        ("2014-10-25 06:00", 1.5, 2.5, 1.0, 2.0),
+        ("2014-10-25 07:00", 2.0, 3.0, 1.5, 2.5),
+        ("2014-10-26 07:30", 2.5, 3.5, 2.0, 3.0),
+        ("2014-10-26 08:00", 3.0, 4.0, 2.5, 3.5),
+    ]
+    got = session_ohlc(candles(spark, rows), wall_clock_sessions())
+    assert rows_of(got, "open_time", "open_price", "close_price") == [
+        (ts("2014-10-24 07:00"), 1.0, 2.0),
+        (ts("2014-10-25 07:00"), 2.0, 3.0),
+        (ts("2014-10-26 08:00"), 3.0, 3.5),
+    ]
