@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from candlestack.config import PRICE_COLUMNS, SESSION_START_HOUR_UTC, WINDOWS
+from candlestack.config import DAY_MS, PRICE_COLUMNS, SESSION_START_HOUR_UTC, WINDOWS
 from candlestack.operators.candles import finished_at_arrival
 from candlestack.operators.reports import latest_session
 from candlestack.operators.rolling import add_rolling_statistics
@@ -133,9 +133,9 @@ def session_state_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, SESSION_STATE, ["symbol", "open_time"], session_month())
 
 
-def live_micro_batch(spark: SparkSession, candle_path: str, live_path: str, frames: int = max(WINDOWS)):
+def live_micro_batch(spark: SparkSession, candle_path: str, live_path: str, state_path: str, frames: int = max(WINDOWS)):
     candles = tracked_candle_table(spark, candle_path)
-    state = session_state_table(spark, f"{live_path}/_sessions")
+    state = session_state_table(spark, state_path)
     live = live_table(spark, live_path)
 
     def run(pages: DataFrame, epoch_id: int) -> None:
@@ -145,7 +145,9 @@ def live_micro_batch(spark: SparkSession, candle_path: str, live_path: str, fram
                 return
             # Only the sessions this batch touched are aggregated again, from their candles.
             touched = winners.select("symbol", session_start_ms("open_time").alias("_s")).distinct()
-            months = winners.select(candle_month().alias(PARTITION_COL)).distinct()
+            # A session can span two months (it ends at 08:00 on the next day).
+            edges = touched.select(F.explode(F.array(F.col("_s"), F.col("_s") + F.lit(DAY_MS - 1))).alias("open_time"))
+            months = edges.select(candle_month().alias(PARTITION_COL)).distinct()
             stored = spark.read.schema(TRACKED_STORED).parquet(candle_path).join(months, PARTITION_COL, "left_semi")
             in_touched = stored.withColumn("_s", session_start_ms("open_time")).join(touched, ["symbol", "_s"], "left_semi")
             state.upsert(session_aggregates(in_touched).drop("candles"))
@@ -167,18 +169,24 @@ def start_live_session(
     candle_path: str,
     live_path: str,
     checkpoint_path: str,
+    state_path: str | None = None,
     max_files_per_trigger: int | None = 1,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start the live-session stream; the latest row per symbol is updated after every batch."""
+    """Start the live-session stream; the latest row per symbol is updated after every batch.
+
+    ``state_path`` holds the per-session prices (default: ``live_path`` with ``.sessions``
+    appended; it must lie outside ``live_path``, which is rewritten whole).
+    """
+    state_path = state_path or f"{live_path.rstrip('/')}.sessions"
     seed_tracked_table(tracked_candle_table(spark, candle_path), None)
     if not live_table(spark, live_path).exists():
         live_table(spark, live_path).create(spark.createDataFrame([], LIVE_SESSIONS))
     writer = (
         landed_pages(spark, landing_path, max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint_path)
-        .foreachBatch(live_micro_batch(spark, candle_path, live_path))
+        .foreachBatch(live_micro_batch(spark, candle_path, live_path, state_path))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "1 minute")
     return writer.start()
