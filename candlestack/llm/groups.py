@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 def block_pairs(rows: DataFrame, key: str, row_id: str, size: int) -> DataFrame:
     """Deal each key's rows so that every two of them meet in a group of at most about 2 * ``size``.
 
-    Adds a long column ``meeting``. A key with up to ``size`` rows is one meeting. A larger one is
+    Adds a long column ``meeting``, each row's own ``block``, and ``across``: whether two blocks meet
+    or one meets itself. A key with up to ``size`` rows is one meeting. A larger one is
     cut into blocks by a hash of ``row_id``, and each two blocks meet, so its rows are repeated
     once for each block. Keys with a single row are left out: their row meets nobody.
     """
@@ -24,7 +25,9 @@ def block_pairs(rows: DataFrame, key: str, row_id: str, size: int) -> DataFrame:
         .withColumn("own", own)
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
         .withColumn("meeting", F.xxhash64(key, F.least("own", "other"), F.greatest("own", "other")))
-        .drop("members", "blocks", "own", "other")
+        .withColumn("across", F.col("own") != F.col("other"))
+        .withColumnRenamed("own", "block")
+        .drop("members", "blocks", "other")
     )
 
 
