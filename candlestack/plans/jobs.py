@@ -150,12 +150,12 @@ def upsert(spark, tables_dir, table_path: str | None = None) -> DataFrame:
     return table.read()
 
 
-def jdbc_roundtrip(spark, tables_dir, url: str | None = None, num_partitions: int = 8) -> DataFrame:
+def jdbc_roundtrip(spark, tables_dir, url: str | None = None, num_partitions: int = 8, driver: str | None = None) -> DataFrame:
     """The candle table copied to a relational table and read back in parallel ranges."""
     from candlestack.sources.jdbc import private_database_url, roundtrip
 
     spark = configure(spark)
-    return roundtrip(spark, _read(spark, tables_dir, "klines_hourly"), url or private_database_url(), num_partitions)
+    return roundtrip(spark, _read(spark, tables_dir, "klines_hourly"), url or private_database_url(), num_partitions, driver=driver)
 
 
 # Audit and gaps -----------------------------------------------------------------------------
@@ -387,41 +387,43 @@ def candles_with_context(spark, tables_dir) -> DataFrame:
     return cd.as_candle_table(rf.candles_with_context(candles, _high_water(spark, tables_dir)))
 
 
-def _refresh_into_table(spark, sessions: DataFrame, table_path: str | None) -> DataFrame:
+def _refresh_into_table(spark, sessions: DataFrame, bounds: DataFrame, table_path: str | None) -> DataFrame:
     table = session_table(spark, table_path or new_table_path(spark, "daily_sessions"))
     table.upsert(sessions)
-    return table.read()
+    return rf.sessions_from(table.read(), bounds, "high_water")
 
 
 def session_refresh(spark, tables_dir, table_path: str | None = None) -> DataFrame:
     """The daily refresh against the stored session table.
 
     A table that does not exist yet is first filled as the daily job left it at the stored
-    marks. The refresh then reads each symbol's mark and frame context from the table, upserts
-    the recomputed sessions, and the refreshed rows (sessions at or after each mark; all
-    sessions of symbols that had none stored) are returned as read back.
+    marks. The refresh then recomputes from each symbol's latest stored session on, with the frame
+    context from the table, and upserts. The sessions at or after the marks in session_marks (all
+    sessions of symbols without one) are returned as read back.
     """
     spark = configure(spark)
     candles = _read(spark, tables_dir, "klines_hourly")
     table = session_table(spark, table_path or new_table_path(spark, "daily_sessions"))
     if not table.exists():
         table.create(rf.stored_sessions_at_marks(candles, _high_water(spark, tables_dir)))
-    used = rf.refresh_session_table(candles, table)
-    return rf.sessions_from(table.read(), used, "high_water")
+    rf.refresh_session_table(candles, table)
+    return rf.sessions_from(table.read(), _high_water(spark, tables_dir), "high_water")
 
 
 def session_refresh_lookback40(spark, tables_dir, table_path: str | None = None, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """The refresh with the 40-day context mode, upserted into a session table."""
     spark = configure(spark)
-    rows = rf.refresh_sessions_lookback(_read(spark, tables_dir, "klines_hourly"), _high_water(spark, tables_dir), lookback_days)
-    return _refresh_into_table(spark, rows, table_path)
+    marks = _high_water(spark, tables_dir)
+    rows = rf.refresh_sessions_lookback(_read(spark, tables_dir, "klines_hourly"), marks, lookback_days)
+    return _refresh_into_table(spark, rows, marks, table_path)
 
 
 def session_recompute_from(spark, tables_dir, recompute_from="2025-01-01 08:00:00", table_path: str | None = None) -> DataFrame:
     """Repair: sessions from an earlier instant recomputed and upserted."""
     spark = configure(spark)
-    rows = rf.recompute_from(_read(spark, tables_dir, "klines_hourly"), _high_water(spark, tables_dir), recompute_from)
-    return _refresh_into_table(spark, rows, table_path)
+    marks = _high_water(spark, tables_dir)
+    rows = rf.recompute_from(_read(spark, tables_dir, "klines_hourly"), marks, recompute_from)
+    return _refresh_into_table(spark, rows, rf.repair_bounds(marks, recompute_from), table_path)
 
 
 def sessions_needing_repair(spark, tables_dir) -> DataFrame:

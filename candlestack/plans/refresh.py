@@ -80,15 +80,16 @@ def refresh_sessions_lookback(candles: DataFrame, high_water: DataFrame, lookbac
     return sessions_from(session_metrics(context), high_water, "high_water")
 
 
+def repair_bounds(high_water: DataFrame, start) -> DataFrame:
+    """The earlier of ``start`` and each symbol's mark, NULL without a mark."""
+    earlier = F.least(F.lit(start).cast("timestamp"), F.col("high_water"))
+    return high_water.select("symbol", F.when(F.col("high_water").isNotNull(), earlier).alias("high_water"))
+
+
 def recompute_from(candles: DataFrame, high_water: DataFrame, start, sessions_before: DataFrame | None = None) -> DataFrame:
     """Repair: all sessions from the earlier of ``start`` and each symbol's mark (no bound
     without a mark), with full-history statistics, so old corrections reach the table."""
-    bounds = high_water.select(
-        "symbol",
-        F.when(F.col("high_water").isNotNull(), F.least(F.lit(start).cast("timestamp"), F.col("high_water"))).alias(
-            "high_water"
-        ),
-    )
+    bounds = repair_bounds(high_water, start)
     context = candles_with_context(candles, bounds, sessions_before)
     return sessions_from(session_metrics(context), bounds, "high_water")
 

@@ -53,6 +53,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def remove_own_table(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made with ``new_table_path`` and no longer needs."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+
+
 def new_table_path(spark: SparkSession, name: str) -> str:
     """A fresh folder for one table written in this run, below the checkpoint root."""
     return f"{checkpoint_root(spark)}/candlestack/{name}-{uuid.uuid4().hex[:12]}"

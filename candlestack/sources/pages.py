@@ -13,6 +13,7 @@ from candlestack.schemas import TEXT_NUMBER_COLUMNS, WIRE_COLUMNS, WIRE_INTEGER_
 
 CANDLE_ARRAY = "array<array<string>>"
 CANDLE_WIDTH = 12
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 DELIVERY_COLUMNS = ["page_id", "pos", "symbol", "received_at"] + WIRE_COLUMNS
 
@@ -34,17 +35,19 @@ def with_decode_status(pages: DataFrame) -> DataFrame:
     the optimizer does not copy the parse into every condition that uses it.
     """
     status_ok = F.col("http_status").isNotNull() & (F.col("http_status") == 200)
-    parsed = pages.withColumn(
-        "_parsed", F.when(status_ok & F.col("body").isNotNull(), F.from_json(F.col("body"), CANDLE_ARRAY))
-    )
+    framed = F.concat(F.lit('{"a":'), F.col("body"), F.lit(',"z":1}'))
+    read = F.when(status_ok & F.col("body").isNotNull(), F.from_json(framed, f"a {CANDLE_ARRAY}, z int", STRICT_JSON))
+    parsed = pages.withColumn("_framed", read).withColumn("_parsed", F.col("_framed.a"))
+    # Reaching the field after the body shows that nothing follows the body's one value.
+    whole = F.coalesce(F.col("_framed.z") == 1, F.lit(False))
     reason = (
         F.when(~status_ok, F.lit("http_status"))
         .when(F.col("body").isNull(), F.lit("no_body"))
-        .when(F.col("_parsed").isNull() & F.expr("try_parse_json(body)").isNull(), F.lit("bad_json"))
+        .when(~whole | (F.col("_parsed").isNull() & F.expr("try_parse_json(body)").isNull()), F.lit("bad_json"))
         .when(~_well_shaped(F.col("_parsed")), F.lit("bad_shape"))
     )
     with_reason = parsed.withColumn("reason", reason)
-    return with_reason.withColumn("candles", F.when(F.col("reason").isNull(), F.col("_parsed"))).drop("_parsed")
+    return with_reason.withColumn("candles", F.when(F.col("reason").isNull(), F.col("_parsed"))).drop("_parsed", "_framed")
 
 
 def _typed_candles(exploded: DataFrame, keep: list[str]) -> DataFrame:

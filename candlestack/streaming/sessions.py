@@ -1,16 +1,15 @@
 """Streaming sessions.
 
-Closed sessions: candles get an event time (their open time) and a watermark; a first
-stateful aggregation keeps the latest delivery of each candle until the watermark passes
-it, and a second one rolls the emitted candles into 24-hour session windows, emitted once in
-append mode when the watermark passes the session's end. Row-count frames are not
-available on streams, so each micro-batch adds the trailing statistics from the stored
-predecessors of its sessions and upserts them into the session table.
-
-Live session: every micro-batch merges its candles (the unfinished hour included) into a
-candle table, aggregates again only the sessions those candles fall in (reading just their
-month partitions), keeps the per-session prices in a state table, and recomputes the latest
-session of each touched symbol from its last 30 stored sessions into a table keyed by symbol.
+Both streams merge the candles of every micro-batch into a candle table, aggregate again only the
+sessions those candles fall in (reading just their month partitions), and keep the prices of all
+sessions in a state table.
+
+Closed sessions: a session counts as closed once the latest stored candle is past its end by a
+delay. Newly closed sessions are added to the session table; a candle that arrives late corrects
+its session, and the statistics of those after it, instead of being dropped.
+
+Live session: the unfinished hour included, each touched symbol's latest session is computed from
+its last 30 sessions into a table keyed by symbol.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,13 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from candlestack.config import DAY_MS, PRICE_COLUMNS, SESSION_START_HOUR_UTC, WINDOWS
+from candlestack.config import DAY_MS, PRICE_COLUMNS, WINDOWS
 from candlestack.operators.candles import finished_at_arrival
+from candlestack.operators.merge import merge_by_key
 from candlestack.operators.reports import latest_session
 from candlestack.operators.rolling import add_rolling_statistics
 from candlestack.functions.timeutil import session_start_ms
 from candlestack.operators.sessions import session_aggregates, with_moves
-from candlestack.plans.storage import PARTITION_COL, KeyedTable, candle_month, session_month, session_table
+from candlestack.plans.storage import PARTITION_COL, KeyedTable, candle_month, in_months, session_month, session_table
 from candlestack.schemas import SESSION_COLUMNS, SESSIONS
 from candlestack.sources.pages import decode_deliveries
 from candlestack.streaming.common import (
@@ -39,29 +39,6 @@ from candlestack.streaming.common import (
 TRACKED_STORED = T.StructType(TRACKED_CANDLES.fields + [T.StructField(PARTITION_COL, T.StringType())])
 
 
-def closed_session_stream(pages: DataFrame, delay: str = "5 minutes", start_hour_utc: int = SESSION_START_HOUR_UTC) -> DataFrame:
-    """Streaming session OHLC rows, each emitted once when the watermark passes its end."""
-    candles = (
-        finished_at_arrival(decode_deliveries(pages))
-        .where(F.col("open_time").isNotNull())
-        .withColumn("event_time", F.timestamp_millis("open_time"))
-        .withWatermark("event_time", delay)
-    )
-    latest = candles.groupBy("symbol", "event_time").agg(
-        F.max_by(F.struct(*PRICE_COLUMNS), F.struct("received_at", "page_id", (-F.col("pos")).alias("neg_pos"))).alias("p")
-    )
-    t = F.col("event_time")
-    sessions = latest.groupBy(
-        "symbol", F.window("event_time", "24 hours", "24 hours", f"{int(start_hour_utc)} hours").alias("w")
-    ).agg(
-        F.min_by("p.open_price", F.when(F.col("p.open_price").isNotNull(), t)).alias("open_price"),
-        F.max("p.high_price").alias("high_price"),
-        F.min("p.low_price").alias("low_price"),
-        F.max_by("p.close_price", F.when(F.col("p.close_price").isNotNull(), t)).alias("close_price"),
-    )
-    return sessions.select("symbol", F.col("w.start").alias("open_time"), *PRICE_COLUMNS)
-
-
 def with_stored_context(emitted: DataFrame, stored: DataFrame, frames: int = max(WINDOWS)) -> DataFrame:
     """Trailing statistics for newly closed sessions, using up to ``frames - 1`` stored
     sessions before the earliest new one of each symbol as frame context."""
@@ -75,17 +52,32 @@ def with_stored_context(emitted: DataFrame, stored: DataFrame, frames: int = max
     return stats.where("_new").select(*SESSION_COLUMNS)
 
 
-def closed_sessions_micro_batch(spark: SparkSession, table_path: str):
+def closed_sessions_micro_batch(spark: SparkSession, table_path: str, candle_path: str, state_path: str, delay: str):
+    candles = tracked_candle_table(spark, candle_path)
+    state = session_state_table(spark, state_path)
     table = session_table(spark, table_path)
 
-    def run(emitted: DataFrame, epoch_id: int) -> None:
-        emitted = with_moves(emitted.na.drop(how="any", subset=list(PRICE_COLUMNS))).persist()
+    def run(pages: DataFrame, epoch_id: int) -> None:
+        winners = tracked_winners(finished_at_arrival(decode_deliveries(pages))).persist()
         try:
-            if emitted.isEmpty():
+            if not candles.upsert(winners, resolve=keep_latest):
                 return
-            table.upsert(with_stored_context(emitted, table.read()))
+            touched = refresh_state(spark, candle_path, state, winners).select("symbol", F.timestamp_millis("_s").alias("open_time"))
+            latest = candles.read().agg(F.timestamp_millis(F.max("open_time")).alias("latest"))
+            limit = latest.select(F.col("latest") - F.expr(f"interval {delay}") - F.expr("interval 24 hours")).first()[0]
+            closed = with_moves(state.read().where(F.col("open_time") <= F.lit(limit)))
+            complete = closed.na.drop(how="any", subset=list(PRICE_COLUMNS))
+            known = table.read().select("symbol", "open_time")
+            changed = touched.union(complete.select("symbol", "open_time").join(known, ["symbol", "open_time"], "left_anti"))
+            first = changed.groupBy("symbol").agg(F.min("open_time").alias("_from"))
+            # A changed session stands in the frames of those after it.
+            after = complete.join(first, "symbol").where(F.col("open_time") >= F.col("_from")).drop("_from")
+            # A correction can take a session's last price away, and with it the session.
+            gone = known.join(touched, ["symbol", "open_time"], "left_semi").join(complete, ["symbol", "open_time"], "left_anti")
+            rows = with_stored_context(after, complete).unionByName(gone, allowMissingColumns=True)
+            table.upsert(rows, resolve=lambda old, new: merge_by_key(old, new, table.keys).where("open_price IS NOT NULL"))
         finally:
-            emitted.unpersist()
+            winners.unpersist()
 
     return run
 
@@ -100,12 +92,19 @@ def start_closed_sessions(
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Start the closed-session stream writing into the session table at ``table_path``."""
-    stream = closed_session_stream(landed_pages(spark, landing_path, max_files_per_trigger), delay)
+    """Start the closed-session stream writing into the session table at ``table_path``.
+
+    The candles and session prices it works from are kept beside that table, in folders with
+    ``.candles`` and ``.sessions`` appended to its name.
+    """
+    beside = table_path.rstrip("/")
+    seed_tracked_table(tracked_candle_table(spark, f"{beside}.candles"), None)
+    if not session_table(spark, table_path).exists():
+        session_table(spark, table_path).create(spark.createDataFrame([], SESSIONS))
     writer = (
-        stream.writeStream.outputMode("append")
-        .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(closed_sessions_micro_batch(spark, table_path))
+        landed_pages(spark, landing_path, max_files_per_trigger)
+        .writeStream.option("checkpointLocation", checkpoint_path)
+        .foreachBatch(closed_sessions_micro_batch(spark, table_path, f"{beside}.candles", f"{beside}.sessions", delay))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "5 minutes")
     return writer.start()
@@ -133,6 +132,18 @@ def session_state_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, SESSION_STATE, ["symbol", "open_time"], session_month())
 
 
+def refresh_state(spark: SparkSession, candle_path: str, state: KeyedTable, winners: DataFrame) -> DataFrame:
+    """Aggregate the sessions that a batch touched again, from their stored candles, into the state
+    table. Returns those sessions as (symbol, _s), _s being the start in epoch ms."""
+    touched = winners.select("symbol", session_start_ms("open_time").alias("_s")).distinct()
+    # A session can span two months (it ends at 08:00 on the next day).
+    edges = touched.select(F.explode(F.array(F.col("_s"), F.col("_s") + F.lit(DAY_MS - 1))).alias("open_time"))
+    stored = in_months(spark.read.schema(TRACKED_STORED).parquet(candle_path), edges.select(candle_month()))
+    in_touched = stored.withColumn("_s", session_start_ms("open_time")).join(touched, ["symbol", "_s"], "left_semi")
+    state.upsert(session_aggregates(in_touched).drop("candles"))
+    return touched
+
+
 def live_micro_batch(spark: SparkSession, candle_path: str, live_path: str, state_path: str, frames: int = max(WINDOWS)):
     candles = tracked_candle_table(spark, candle_path)
     state = session_state_table(spark, state_path)
@@ -143,20 +154,17 @@ def live_micro_batch(spark: SparkSession, candle_path: str, live_path: str, stat
         try:
             if not candles.upsert(winners, resolve=keep_latest):
                 return
-            # Only the sessions this batch touched are aggregated again, from their candles.
-            touched = winners.select("symbol", session_start_ms("open_time").alias("_s")).distinct()
-            # A session can span two months (it ends at 08:00 on the next day).
-            edges = touched.select(F.explode(F.array(F.col("_s"), F.col("_s") + F.lit(DAY_MS - 1))).alias("open_time"))
-            months = edges.select(candle_month().alias(PARTITION_COL)).distinct()
-            stored = spark.read.schema(TRACKED_STORED).parquet(candle_path).join(months, PARTITION_COL, "left_semi")
-            in_touched = stored.withColumn("_s", session_start_ms("open_time")).join(touched, ["symbol", "_s"], "left_semi")
-            state.upsert(session_aggregates(in_touched).drop("candles"))
+            touched = refresh_state(spark, candle_path, state, winners)
             # Statistics of each touched symbol's latest session need its last sessions only.
             symbols = touched.select("symbol").distinct()
             complete = state.read().join(symbols, "symbol", "left_semi").na.drop(how="any", subset=list(PRICE_COLUMNS))
             newest_first = Window.partitionBy("symbol").orderBy(F.col("open_time").desc())
             recent = complete.withColumn("_r", F.row_number().over(newest_first)).where(F.col("_r") <= frames).drop("_r")
-            live.upsert(latest_session(add_rolling_statistics(with_moves(recent))))
+            newest = latest_session(add_rolling_statistics(with_moves(recent)))
+            # A symbol whose last complete session was corrected away loses its row.
+            gone = symbols.join(complete.select("symbol").distinct(), "symbol", "left_anti")
+            rows = newest.unionByName(gone, allowMissingColumns=True)
+            live.upsert(rows, resolve=lambda old, new: merge_by_key(old, new, live.keys).where("open_time IS NOT NULL"))
         finally:
             winners.unpersist()
 

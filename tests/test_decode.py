@@ -1,5 +1,7 @@
 """Decoding landed pages: shapes, numbers, copies, first and latest delivery."""
 
+import json
+
 from candlestack.operators.candles import concat_pages, first_received, latest_delivered, revised_candles
 from candlestack.sources.pages import bad_cell_report, decode_deliveries, decode_pages, quarantine_pages, with_decode_status
 from tests.builders import ms, page, pages, rows_of
@@ -89,3 +91,13 @@ def test_revised_candles_compare_values_null_safely(spark):
     assert rows_of(got, "open_time", "deliveries", "first_page_id", "last_page_id", "first_close", "last_close") == [
         (ms("2024-01-01 09:00"), 2, 1, 2, 103.0, 900.0)
     ]
+
+
+def test_only_valid_json_decodes(spark):
+    # Bodies made up for the test: a page, then something that makes it invalid or another shape.
+    good = json.dumps([CANDLE_0900])
+    invalid = [good + " x", good + good, good + "}", good + "]", good.replace('"', "'"), "NaN", good[:-3], "[[NaN]]"]
+    other = ['{"code": -1}', "5", "null", "[1, 2]", '["a"]']
+    rows = [page(i, "AAA", "2024-01-01 11:00", body) for i, body in enumerate([*invalid, *other, f" {good}\n"])]
+    reasons = {r.page_id: r.reason for r in with_decode_status(pages(spark, rows)).collect()}
+    assert [reasons[i] for i in range(len(rows))] == ["bad_json"] * len(invalid) + ["bad_shape"] * len(other) + [None]

@@ -12,6 +12,7 @@ from candlestack.sources.pages import decode_deliveries
 from candlestack.sources.tables import read_table
 from candlestack.streaming import ingest, sessions
 from candlestack.schemas import CANDLE_COLUMNS
+from tests.builders import ms, page, pages
 
 
 def land_in_slices(pages, folder, parts):
@@ -77,3 +78,46 @@ def test_live_session_stream_tracks_the_latest_session(spark, data_root, scratch
     want = latest_session(session_metrics(latest_delivered(decode_deliveries(pages))))
     cols = want.columns
     assert sorted_rows(got, cols[:8]) == sorted_rows(want, cols[:8])
+
+
+def hours(day, first, last, price):
+    """Made-up candles of every hour from ``first`` to ``last``."""
+    times = [ms(f"{day} 00:00") + 3_600_000 * h for h in range(first, last + 1)]
+    return [[t, price, price, price, price, "1", t + 3_599_999, "1", 1, "1", "1", "0"] for t in times]
+
+
+def test_closed_sessions_take_late_candles(spark, scratch):
+    landing = f"{scratch}/landing"
+    args = (spark, landing, f"{scratch}/sessions", f"{scratch}/checkpoint")
+    batches = [
+        [page(1, "AAA", "2024-01-02 12:00", hours("2024-01-01", 8, 34, "10")), page(2, "BBB", "2024-01-02 05:00", hours("2024-01-01", 8, 28, "10"))],
+        [page(3, "BBB", "2024-01-02 13:00", hours("2024-01-01", 29, 35, "100"))],  # three hours behind
+        [page(4, "AAA", "2024-01-05 12:00", hours("2024-01-02", 8, 60, "20"))],
+    ]
+    for rows in batches:
+        write(pages(spark, rows), landing)
+        sessions.start_closed_sessions(*args).awaitTermination()
+    got = session_table(spark, f"{scratch}/sessions").read()
+    everything = pages(spark, [row for rows in batches for row in rows])
+    candles = latest_delivered(finished_at_arrival(decode_deliveries(everything)))
+    latest = candles.agg(F.max("open_time")).first()[0] - 5 * 60_000
+    want = session_metrics(candles).where(F.unix_millis("open_time") + 86_400_000 <= latest)
+    assert sorted_rows(got, want.columns) == sorted_rows(want, want.columns)
+    assert got.where("symbol = 'BBB'").agg(F.max("high_price")).first()[0] == 100
+
+
+def test_live_row_goes_with_its_only_session(spark, scratch):
+    args = (spark, f"{scratch}/landing", f"{scratch}/candles", f"{scratch}/live", f"{scratch}/checkpoint")
+    for number, price in enumerate(["10", "n/a"]):
+        write(pages(spark, [page(number, "AAA", f"2024-01-02 1{number}:00", hours("2024-01-01", 8, 9, price))]), f"{scratch}/landing")
+        sessions.start_live_session(*args).awaitTermination()
+        assert sessions.read_live(spark, f"{scratch}/live").count() == 1 - number
+
+
+def test_an_interrupted_quarantine_write_loses_no_page(spark, scratch):
+    left = f"{scratch}/quarantine/epoch=0/_temporary"
+    pages(spark, []).write.parquet(left)  # what a stopped write leaves behind
+    write(pages(spark, [page(1, "AAA", "2024-01-02 10:00", "[[1")]), f"{scratch}/landing")
+    args = (spark, f"{scratch}/landing", f"{scratch}/table", f"{scratch}/checkpoint")
+    ingest.start_candle_ingest(*args, quarantine_path=f"{scratch}/quarantine").awaitTermination()
+    assert [r.reason for r in spark.read.parquet(f"{scratch}/quarantine/epoch=0").collect()] == ["bad_json"]
