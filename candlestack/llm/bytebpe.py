@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from candlestack.llm.words import text_slices
 
-MEMORY = 1_000_000  # word encodings a task remembers before it starts anew
+MEMORY = 400_000  # word encodings a task remembers before it starts anew
 _GAP_AT_EDGE = re.compile(r"^ |\s | \s| $")
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 

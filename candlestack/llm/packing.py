@@ -20,32 +20,52 @@ from candlestack.llm.words import text_slices
 LENGTH = 2048
 PARTITION = 20_000  # pieces packed together
 ROUNDS = 4
-MEMORY = 1_000_000  # word encodings a task remembers before it starts anew
+MEMORY = 400_000  # word encodings a task remembers before it starts anew
+SEPARATOR = "<|startoftext|>"
 
 
 class WordEncoder:
     """Token ids of whole texts, each word encoded once.
 
     For tokenizers that drop white space and encode words independently, so that a text's ids are
-    those of its words in a row. Ids are little-endian 32-bit integers.
+    those of its words in a row. New words are encoded together, with a special token between them
+    that shows where each one's ids end. Ids are little-endian 32-bit integers.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, separator: str = SEPARATOR):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.separator, self.separator_id = separator, self.tokenizer.token_to_id(separator)
         self.known: dict[str, bytes] = {"": b""}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*words) - self.known.keys())
+        used = set().union(*words)
+        new = used - self.known.keys()
         if len(self.known) + len(new) > MEMORY:
             self.known = {"": b""}
-            new = [w for w in set().union(*words) if w]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
+            new = used - {""}
+        new = list(new)
+        for i in range(0, len(new), 1000):
+            self._learn(new[i : i + 1000])
         return [b"".join(map(self.known.__getitem__, w)) for w in words]
 
+    def _learn(self, words: list[str]) -> None:
+        ids = self._ids(f" {self.separator} ".join(words))
+        ends = np.append(np.flatnonzero(ids == self.separator_id), len(ids))
+        if len(ends) != len(words):  # a word holds the separator itself
+            for word in words:
+                self.known[word] = self._ids(word).tobytes()
+            return
+        data, start = ids.tobytes(), 0
+        for word, end in zip(words, ends.tolist()):
+            self.known[word] = data[4 * start : 4 * end]
+            start = end + 1
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+
 
 def pieces(documents: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, end_id: int = 0) -> DataFrame:
     """Encode each whole text, end it with ``end_id``, and cut what is longer than ``length``.
