@@ -13,21 +13,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType
 
+from candlestack.llm.wordids import WordEncoder, byte_characters
 from candlestack.llm.words import text_slices
 
-MEMORY = 400_000  # word encodings a task remembers before it starts anew
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _GAP_AT_EDGE = re.compile(r"^ |\s | \s| $")
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 
 
-def byte_characters() -> list[str]:
-    """The character that stands for each byte: printable ones for themselves, the others, in
-    order, for the characters from 256 on."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = iter(range(256, 512))
-    return [chr(b if b in printable else next(others)) for b in range(256)]
-
-
 def read_ranks(path: str) -> list[bytes]:
     """The tokens of a rank file, one per line as base64 and rank, in order of their ranks."""
     with open(path, "rb") as lines:
@@ -52,31 +45,12 @@ def tokenizer(tokens: list[bytes]):
     return made
 
 
-class Encoder:
-    """Encodes texts and remembers the ids of each word together with the space before it."""
-
-    def __init__(self, tokens: list[bytes]):
-        self.tokenizer = tokenizer(tokens)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        cut = [self._words(t) for t in texts]
-        new = set().union(*cut) - self.known.keys()
-        if len(self.known) + len(new) > MEMORY:
-            self.known = {"": b""}
-            new = set().union(*cut) - {""}
-        new = list(new)
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, words)) for words in cut]
-
-    @staticmethod
-    def _words(text: str) -> list[str]:
-        """Cut before single spaces between words, where the split pattern always cuts."""
-        if _GAP_AT_EDGE.search(text):
-            return _BEFORE_WORD.split(text)
-        first, *rest = text.split(" ")
-        return [first, *(" " + word for word in rest)]
+def words_of(text: str) -> list[str]:
+    """Cut a text before single spaces between words, where the split pattern always cuts."""
+    if _GAP_AT_EDGE.search(text):
+        return _BEFORE_WORD.split(text)
+    first, *rest = text.split(" ")
+    return [first, *(" " + word for word in rest)]
 
 
 def character_offsets(text: str, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -102,10 +76,10 @@ def encode(texts: DataFrame, rank_file: str, text_col: str = "text", offsets: bo
     tokens = read_ranks(rank_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sizes = Encoder(tokens), np.array([len(t) for t in tokens])
+        encoder, sizes = WordEncoder(tokenizer(tokens), PATTERN), np.array([len(t) for t in tokens])
         for part in (p for b in batches for p in text_slices(b, text_col)):
             plain = [t or "" for t in part.column(text_col).to_pylist()]
-            ids = encoder.encode(plain)
+            ids = encoder.encode(list(map(words_of, plain)))
             arrays = [pa.array(ids, pa.binary())]
             if offsets:
                 both = [character_offsets(t, np.frombuffer(i, dtype="<u4"), sizes) if i else ([], []) for t, i in zip(plain, ids)]

@@ -15,36 +15,21 @@ from pyspark.sql import functions as F
 
 from candlestack.llm.groups import map_groups
 from candlestack.llm.storage import stored
+from candlestack.llm.wordids import WordEncoder
 from candlestack.llm.words import text_slices
 
 LENGTH = 2048
 PARTITION = 20_000  # pieces packed together
 ROUNDS = 4
-MEMORY = 400_000  # word encodings a task remembers before it starts anew
 
 
-class WordEncoder:
-    """Token ids of whole texts, each word encoded once.
+def word_encoder(tokenizer_file: str) -> WordEncoder:
+    """An encoder for tokenizers that lower-case texts, drop white space, and split words into runs of
+    letters, single digits and runs of other characters."""
+    from tokenizers import Tokenizer
 
-    For tokenizers that drop white space and encode words independently, so that a text's ids are
-    those of its words in a row. Ids are little-endian 32-bit integers.
-    """
-
-    def __init__(self, tokenizer_file: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.known: dict[str, bytes] = {"": b""}
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        words = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*words) - self.known.keys())
-        if len(self.known) + len(new) > MEMORY:
-            self.known = {"": b""}
-            new = [w for w in set().union(*words) if w]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, dtype="<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+    runs = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+    return WordEncoder(Tokenizer.from_file(tokenizer_file), runs, lower=True)
 
 
 def pieces(documents: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, end_id: int = 0) -> DataFrame:
@@ -55,11 +40,12 @@ def pieces(documents: DataFrame, tokenizer_file: str, id_col: str = "doc_id", te
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_file)
+        encoder = word_encoder(tokenizer_file)
         end = np.array([end_id], dtype="<u4").tobytes()
         for part in (p for b in batches for p in text_slices(b, "text")):
             rows = []
-            for doc, ids in zip(part.column("id").to_pylist(), encoder.encode([t or "" for t in part.column("text").to_pylist()])):
+            words = [(t or "").replace("\n", " ").split(" ") for t in part.column("text").to_pylist()]
+            for doc, ids in zip(part.column("id").to_pylist(), encoder.encode(words)):
                 ids += end
                 for i, start in enumerate(range(0, len(ids), 4 * length)):
                     piece = ids[start : start + 4 * length]
