@@ -7,6 +7,7 @@ character; offsets then cover the whole character, and decoding joins bytes befo
 import base64
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ _GAP_AT_EDGE = re.compile(r"^ |\s | \s| $")
 _BEFORE_WORD = re.compile(r"(?<=\S)(?= \S)")
 
 
+@lru_cache(maxsize=1)
 def read_ranks(path: str) -> list[bytes]:
     """The tokens of a rank file, one per line as base64 and rank, in order of their ranks."""
     with open(path, "rb") as lines:
@@ -45,6 +47,12 @@ def tokenizer(tokens: list[bytes]):
     return made
 
 
+@lru_cache(maxsize=1)
+def word_encoder(rank_file: str) -> WordEncoder:
+    """The encoder of a rank file; tasks of one Python process share it."""
+    return WordEncoder(tokenizer(read_ranks(rank_file)), PATTERN)
+
+
 def words_of(text: str) -> list[str]:
     """Cut a text before single spaces between words, where the split pattern always cuts."""
     if _GAP_AT_EDGE.search(text):
@@ -73,10 +81,9 @@ def encode(texts: DataFrame, rank_file: str, text_col: str = "text", offsets: bo
     schema = texts.select(columns).schema.add("ids", "binary")
     for name in added[1:]:
         schema = schema.add(name, ArrayType(IntegerType()))
-    tokens = read_ranks(rank_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, sizes = WordEncoder(tokenizer(tokens), PATTERN), np.array([len(t) for t in tokens])
+        encoder, sizes = word_encoder(rank_file), np.array(list(map(len, read_ranks(rank_file))))
         for part in (p for b in batches for p in text_slices(b, text_col)):
             plain = [t or "" for t in part.column(text_col).to_pylist()]
             ids = encoder.encode(list(map(words_of, plain)))
@@ -93,9 +100,9 @@ def decode(encoded: DataFrame, rank_file: str) -> DataFrame:
     """Add ``decoded``, the bytes that the column ``ids`` stands for; null ids give no bytes."""
     columns = [c for c in encoded.columns if c != "decoded"]
     schema = encoded.select(columns).schema.add("decoded", "binary")
-    tokens = read_ranks(rank_file)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokens = read_ranks(rank_file)
         for batch in batches:
             texts = [b"".join(map(tokens.__getitem__, np.frombuffer(ids or b"", dtype="<u4").tolist())) for ids in batch.column("ids").to_pylist()]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.binary())], names=schema.names)

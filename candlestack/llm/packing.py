@@ -7,6 +7,7 @@ others give back every sequence that isn't full, exchange those pieces, and pack
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +24,10 @@ PARTITION = 20_000  # pieces packed together
 ROUNDS = 4
 
 
+@lru_cache(maxsize=1)
 def word_encoder(tokenizer_file: str) -> WordEncoder:
     """An encoder for tokenizers that lower-case texts, drop white space, and split words into runs of
-    letters, single digits and runs of other characters."""
+    letters, single digits and runs of other characters. Tasks of one Python process share it."""
     from tokenizers import Tokenizer
 
     runs = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
