@@ -527,7 +527,7 @@ def answer_api_requests(spark, tables_dir) -> DataFrame:
 def answer_live_requests(spark, tables_dir, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """The live-session row of every valid live request, as of its arrival."""
     params = rq.request_params(_requests(spark, tables_dir), _read(spark, tables_dir, "markets"))
-    versions = rq.price_versions(pg.decode_deliveries(_read(spark, tables_dir, "kline_pages")))
-    answers = rq.answer_live_requests(params, versions, lookback_days)
+    pages = _read(spark, tables_dir, "kline_pages")
+    answers = rq.answer_live_requests(params, rq.price_versions(pg.decode_deliveries(pages)), pages, lookback_days)
     return answers.select("request_id", *SESSION_COLUMNS, "open_time_iso")
 
