@@ -360,8 +360,9 @@ def session_json(spark, tables_dir, folder: str | None = None) -> DataFrame:
     records = rp.session_json(_sessions(spark, tables_dir))
     folder = folder or new_table_path(spark, "session_json")
     records.write.parquet(folder + "/index")
-    records.select("record").write.text(folder + "/records")
-    return spark.read.parquet(folder + "/index")
+    written = spark.read.parquet(folder + "/index")
+    written.select("record").write.text(folder + "/records")
+    return written
 
 
 # Marks, refresh and repair ------------------------------------------------------------------

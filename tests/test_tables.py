@@ -1,10 +1,13 @@
 """Keyed merge and stored tables: idempotent upserts, untouched partitions, read-back schema."""
 
+import json
 import os
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from candlestack.operators.merge import merge_by_key
+from candlestack.plans import jobs
 from candlestack.plans.storage import candle_table
 from candlestack.schemas import KLINES_HOURLY
 from tests.builders import ms
@@ -50,3 +53,20 @@ def test_upsert_is_idempotent_and_keeps_other_partitions(spark, scratch):
     assert once[("A", ms("2024-02-01 08:00"))] is None and once[("B", ms("2024-02-01 08:00"))] == 5.0
     assert {f for f in os.listdir(f"{scratch}/candles/month=2024-01")} == january_files
     assert table.read().schema == KLINES_HOURLY
+
+
+def test_session_records_hold_every_column_in_table_and_text_files(spark, data_root, tmp_path):
+    tables, folder = f"{data_root}/sf0.001", str(tmp_path / "records")
+    rows = jobs.session_json(spark, tables, folder=folder).collect()
+    sessions = jobs.session_metrics(spark, tables).collect()
+    found = [json.loads(r["record"]) for r in rows]
+    lines = [r["value"] for r in spark.read.text(folder + "/records").collect()]
+    assert sorted(lines) == sorted(r["record"] for r in rows)
+    want = {(s["symbol"], s["open_time"]): s.asDict() for s in sessions}
+    assert len(rows) == len(want) > 0
+    for row, record in zip(rows, found):
+        session = want[row["symbol"], row["open_time"]]
+        assert list(record) == list(session) and len(record) == 56
+        assert record["open_time"].endswith("+03:00")
+        assert datetime.fromisoformat(record["open_time"]).timestamp() == row["open_time"].timestamp()
+        assert all(record[c] == v for c, v in session.items() if c != "open_time")
