@@ -45,7 +45,8 @@ _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""",
     re.DOTALL,
 )
-_HIDDEN_BY = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*["']?[^"'>]*(?:display\s*:\s*none|visibility\s*:\s*hidden)""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s/=][^\s/=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'][^\s]*+)))?+""")
+_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _START = re.compile(r"""(?:^|\s)start\s*=\s*["']?(-?\d{1,9})""", re.IGNORECASE)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
@@ -157,8 +158,26 @@ class Layout:
         return self.lines
 
 
+def attributes(rest: str) -> dict[str, str]:
+    """Names and values of a tag's attributes; of equal names the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(rest):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
 def _visible(element: Element) -> bool:
-    return element.name not in HIDDEN and not (element.rest and _HIDDEN_BY.search(element.rest))
+    """Whether neither the element's name, its attribute ``hidden`` nor its own style hides it."""
+    if element.name in HIDDEN:
+        return False
+    if "hidden" not in (rest := element.rest.lower()) and "style" not in rest:
+        return True
+    found = attributes(element.rest)
+    style = {}
+    for declaration in _COMMENT.sub("", found.get("style", "")).lower().split(";"):
+        name, _, value = declaration.partition(":")
+        style[name.strip()] = value.replace("!important", "").strip()
+    return "hidden" not in found and style.get("display") != "none" and style.get("visibility") != "hidden"
 
 
 def _table(rows: list[list[list[str]]]) -> list[str]:

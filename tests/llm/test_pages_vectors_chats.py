@@ -37,6 +37,13 @@ def test_page_layout():
     assert html.render(html.build_tree(PAGE)) == TEXT
 
 
+def test_only_the_hidden_attribute_and_style_declarations_hide():
+    shown = ['class="nav hidden md:flex"', 'title="a hidden gem"', 'data-style="display:none"', "title='style=display:none'", 'style="color: red"', "class=hidden"]
+    hidden = ["hidden", 'id=a HIDDEN=""', 'style="color: red; Display : none !important"', "style=visibility:hidden", "class='x' hidden"]
+    for rest in shown + hidden:
+        assert html.render(html.build_tree(f"<div {rest}>text</div>")) == ("text" if rest in shown else ""), rest
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "t"), (2, "", "t"), (3, "a < b </i></p>", "t"), (4, "<div>" * 20_000 + "deep", "t"), (5, '<a href="x', "t")]
     found = {r.page_id: r.text for r in html.visible_text(spark.createDataFrame(rows, "page_id long, html string, text string")).collect()}
