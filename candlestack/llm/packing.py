@@ -114,14 +114,15 @@ def _packed(capacity: int, last: bool):
     return work
 
 
-def pack(pieces: DataFrame, id_col: str = "doc_id", length: int = LENGTH) -> DataFrame:
+def pack(pieces: DataFrame, length: int = LENGTH) -> DataFrame:
     """Add sequence_id and offset to pieces of at most ``length`` tokens.
 
-    The pieces of a sequence follow each other without gaps from offset 0. Rows are told apart by
-    (id_col, piece). A piece of full length is a sequence of its own.
+    The pieces of a sequence follow each other without gaps from offset 0. Every row is placed once,
+    also if its id is null or occurs in other rows. A piece of full length is a sequence of its own.
     """
-    pieces = stored(pieces, "pieces")
-    left = pieces.where(F.col("length") < length).select(F.col(id_col).alias("id"), "piece", "length")
+    columns = pieces.columns
+    pieces = stored(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    left = pieces.where(F.col("length") < length).select(F.col("_row").alias("id"), "piece", "length")
     rows = left.count()
     done = None
     for turn in range(ROUNDS):
@@ -131,11 +132,11 @@ def pack(pieces: DataFrame, id_col: str = "doc_id", length: int = LENGTH) -> Dat
         placed = map_groups(dealt, "part", _packed(length, last), "id long, piece long, length long, part long, sequence long, offset long, settled boolean")
         placed = stored(placed, "placed")
         number = F.lit(turn + 1) * F.lit(1 << 56) + F.col("part") * F.lit(1 << 20) + F.col("sequence")
-        settled = placed.where("settled").select(F.col("id").alias(id_col), "piece", number.alias("sequence_id"), "offset")
+        settled = placed.where("settled").select(F.col("id").alias("_row"), number.alias("sequence_id"), "offset")
         done = settled if done is None else done.union(settled)
         left = placed.where("not settled").select("id", "piece", "length")
         rows = 0 if last else left.count()
         if not rows:
             break
-    alone = pieces.where(F.col("length") == length).withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
-    return pieces.where(F.col("length") < length).join(done, [id_col, "piece"]).select(alone.columns).union(alone)
+    alone = pieces.where(F.col("length") == length).select(columns).withColumn("sequence_id", F.monotonically_increasing_id()).withColumn("offset", F.lit(0).cast("long"))
+    return pieces.where(F.col("length") < length).join(done, "_row").select(alone.columns).union(alone)
