@@ -5,7 +5,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlestack.llm import bytebpe, classes, html, language, minhash, neighbours, packing, passages, vectors
+from candlestack.llm import bytebpe, classes, fertility, html, language, minhash, neighbours, packing, passages, phrases
+from candlestack.llm import resampling, vectors
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -83,3 +84,19 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return resampling.resample(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 firmest phrases of two or three words in each language."""
+    return phrases.collocations(_table(spark, tables_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents repeat themselves or are unusually hard to tokenise for their language."""
+    documents = _table(spark, tables_dir, "documents")
+    return fertility.judge(documents, tokenizer_file("piece_bpe_32k.model"), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
