@@ -23,7 +23,6 @@ from candlestack.operators.candles import (
 )
 from candlestack.operators.merge import merge_by_key
 from candlestack.operators.quality import integrity_audit, missing_in_ranges
-from candlestack.schemas import KLINES_HOURLY
 from candlestack.sources.pages import (
     bad_cell_report,
     decode_deliveries,
@@ -141,7 +140,7 @@ def run_ingest(markets: DataFrame, table, pages: DataFrame, as_of, reports_path:
     folder per load) before the batch is upserted. A rerun with the same input leaves the
     table as it was.
     """
-    status = with_decode_status(received_by(pages, _ts(as_of))).persist(StorageLevel.MEMORY_AND_DISK)
+    status = with_decode_status(received_by(pages, _ts(as_of))).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         run = ingest(markets, table.read(), status, as_of, parsed=True)
         run["batch"] = run["batch"].persist(StorageLevel.MEMORY_AND_DISK)
@@ -153,7 +152,3 @@ def run_ingest(markets: DataFrame, table, pages: DataFrame, as_of, reports_path:
         return run
     finally:
         status.unpersist()
-
-
-def empty_candles(spark) -> DataFrame:
-    return spark.createDataFrame([], KLINES_HOURLY)

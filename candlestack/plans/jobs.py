@@ -1,8 +1,8 @@
 """Ready-to-run jobs over a folder of stored tables.
 
 Each job takes a Spark session and the folder that holds the tables (``kline_pages``,
-``klines_hourly``, ``markets``, ``session_marks``, ``api_requests``, one Parquet file or folder
-each) plus keyword parameters, and returns a lazy DataFrame. Jobs that write tables do so
+``klines_hourly``, ``markets``, ``session_marks``, ``api_requests``, ``daily_sessions``, one Parquet
+file or folder each) plus keyword parameters, and returns a lazy DataFrame. Jobs that write tables do so
 below the session's ``spark.checkpoint.dir`` unless given a path, and return the table as
 read back.
 """
@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from candlestack.config import DEFAULT_DAYS, LOOKBACK_DAYS, METRICS, WINDOWS
 from candlestack.functions import timeutil as tu
 from candlestack.operators import candles as cd
+from candlestack.operators import history as hs
 from candlestack.operators import quality as qa
 from candlestack.operators import reports as rp
 from candlestack.operators import requests as rq
+from candlestack.operators import session_audit as sa
 from candlestack.operators.metrics import session_metrics as _session_metrics
 from candlestack.operators.sessions import (
     incomplete_sessions as _incomplete_sessions,
@@ -24,11 +26,14 @@ from candlestack.operators.sessions import (
     wall_clock_sessions as _wall_clock_sessions,
     with_moves,
 )
+from candlestack.plans import corrections as co
 from candlestack.plans import ingest as ig
 from candlestack.plans import refresh as rf
+from candlestack.plans import repair as gr
 from candlestack.plans.storage import candle_table, session_table
 from candlestack.schemas import SESSION_COLUMNS
 from candlestack.session import configure, new_table_path
+from candlestack.sources import fetches as ft
 from candlestack.sources import pages as pg
 from candlestack.sources.tables import read_table
 
@@ -83,6 +88,21 @@ def candle_source(spark, tables_dir, start=HISTORY_FIRST_HOUR, end=HISTORY_LAST_
     return ig.candle_source(_read(spark, tables_dir, "kline_pages"), start, end, as_of)
 
 
+def coerce_numeric(spark, tables_dir, start=HISTORY_FIRST_HOUR, end=HISTORY_LAST_HOUR, as_of=AS_OF) -> DataFrame:
+    """Candles of a fetch in which one unreadable cell keeps its column as text, per symbol.
+
+    The decoded cells are written below the checkpoint folder first, since the verdict on a column
+    needs all of them. A warning names the columns that stay text.
+    """
+    pages = _read(spark, tables_dir, "kline_pages")
+    cells = ft.first_cells(pages, tu.to_epoch_ms(_ts(start)), tu.to_epoch_ms(_ts(end)), _ts(as_of))
+    path = new_table_path(spark, "fetched_cells")
+    cells.write.parquet(path)
+    cells = spark.read.schema(cells.schema).parquet(path)
+    ft.warn_text_columns(cells)
+    return ft.coerce_numeric(cells)
+
+
 def concat_pages(spark, tables_dir) -> DataFrame:
     """Every decoded candle row numbered per symbol in arrival order."""
     return cd.concat_pages(pg.decode_pages(_read(spark, tables_dir, "kline_pages")))
@@ -248,6 +268,28 @@ def initial_backfill(
     return table.read()
 
 
+def candle_history(spark, tables_dir) -> DataFrame:
+    """Every value each candle has held, with the time from which and until which it held it."""
+    deliveries = pg.decode_deliveries(_read(spark, tables_dir, "kline_pages"))
+    return hs.candle_history(_read(spark, tables_dir, "klines_hourly"), deliveries)
+
+
+def gap_repair(spark, tables_dir, as_of=AS_OF, table_path: str | None = None, reports_path: str | None = None) -> DataFrame:
+    """Fill the hours missing from each stored history, and list those that stay missing."""
+    spark = configure(spark)
+    table = candle_table(spark, table_path or new_table_path(spark, "klines_hourly"))
+    if not table.exists():
+        table.create(_read(spark, tables_dir, "klines_hourly"))
+    reports = reports_path or new_table_path(spark, "ingest_reports")
+    return gr.run_gap_repair(_read(spark, tables_dir, "markets"), table, _read(spark, tables_dir, "kline_pages"), as_of, reports)
+
+
+def gap_causes(spark, tables_dir, as_of=AS_OF) -> DataFrame:
+    """Why each hour that no landed page can fill is missing: upstream, failed or not requested."""
+    markets, candles, pages = (_read(spark, tables_dir, t) for t in ("markets", "klines_hourly", "kline_pages"))
+    return gr.gap_causes(markets, candles, pages, as_of)
+
+
 # Sessions -----------------------------------------------------------------------------------
 
 
@@ -433,6 +475,26 @@ def sessions_needing_repair(spark, tables_dir) -> DataFrame:
     return rf.sessions_needing_repair(deliveries, _read(spark, tables_dir, "session_marks"))
 
 
+def refresh_after_corrections(spark, tables_dir, table_path: str | None = None, sessions_path: str | None = None) -> DataFrame:
+    """Merge all landed candles and rewrite exactly the sessions they alter, however old.
+
+    Returns the rewritten sessions with the reason for each. Run again on the same tables, it
+    returns none.
+    """
+    spark = configure(spark)
+    stored, batch = _merged_batch(spark, tables_dir)
+    table = candle_table(spark, table_path or new_table_path(spark, "klines_hourly"))
+    if not table.exists():
+        table.create(stored)
+    return co.refresh_after_corrections(batch, table, session_table(spark, sessions_path or new_table_path(spark, "daily_sessions")))
+
+
+def session_table_audit(spark, tables_dir) -> DataFrame:
+    """Stored sessions that no longer match the candles or their own statistics."""
+    stored = _read(spark, tables_dir, "daily_sessions").withColumn("open_time", tu.from_local_time("open_time"))
+    return sa.session_table_audit(stored, _read(spark, tables_dir, "klines_hourly"))
+
+
 def lookback_start(spark, tables_dir, days: int = LOOKBACK_DAYS) -> DataFrame:
     """The 40-day context bound before each stored mark."""
     marks = rf.marks_as_instants(_read(spark, tables_dir, "session_marks"))
@@ -502,17 +564,25 @@ def iso_local_time(spark, tables_dir) -> DataFrame:
 # Serving ------------------------------------------------------------------------------------
 
 
-def live_session(spark, tables_dir, as_of=AS_OF, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """The latest session per symbol from landed pages received by ``as_of``, unfinished hour
-    included, with statistics over the 40-day window only."""
+def _live_candles(spark, tables_dir, as_of, lookback_days: int) -> DataFrame:
     at = _ts(as_of)
     deliveries = cd.received_by(pg.decode_deliveries(_read(spark, tables_dir, "kline_pages")), at)
     window_start = tu.to_epoch_ms(tu.live_lookback_start(at, lookback_days))
-    candles = cd.latest_delivered(deliveries.where(F.col("open_time") >= window_start))
-    latest = rp.latest_session(_session_metrics(candles))
+    return cd.latest_delivered(deliveries.where(F.col("open_time") >= window_start))
+
+
+def live_session(spark, tables_dir, as_of=AS_OF, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """The latest session per symbol from landed pages received by ``as_of``, unfinished hour
+    included, with statistics over the 40-day window only."""
+    latest = rp.latest_session(_session_metrics(_live_candles(spark, tables_dir, as_of, lookback_days)))
     return latest.withColumn("open_time_iso", tu.iso_local_time("open_time"))
 
 
+def session_so_far(spark, tables_dir, as_of=AS_OF, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    """Each symbol's session in progress against its earlier ones at the same hour."""
+    return sa.session_so_far(_live_candles(spark, tables_dir, as_of, lookback_days), as_of)
+
+
 def request_params(spark, tables_dir) -> DataFrame:
     """Normalised endpoint, symbol and days of every logged request, with a status."""
     params = rq.request_params(_requests(spark, tables_dir), _read(spark, tables_dir, "markets"))

@@ -221,7 +221,6 @@ SELECT {CANDLE_COLS} FROM klines_hourly k LEFT JOIN bound USING (symbol)
 WHERE bound.b IS NULL OR k.open_time >= epoch_ms(bound.b)
 """
 
-LONG_HORIZON_SESSIONS = f"WITH {_metrics_cte('klines_hourly')} SELECT symbol, count(*) AS sessions FROM metrics GROUP BY symbol"
 
 # Stored candles ------------------------------------------------------------------------------
 
@@ -638,6 +637,143 @@ ctx AS (
 SELECT {BASE_COLS}, {STAT_COLS} FROM st WHERE epoch_ms(open_time) = s
 """
 
+# Repair, history and audit -------------------------------------------------------------------
+
+_AS_OF = "TIMESTAMPTZ '2025-07-01 00:30:00+00'"
+_CANDLE_VALUES = [c for c in CANDLE_COLS.split(", ") if c not in ("symbol", "open_time")]
+
+_REPAIRED_CTE = f"""
+{DECODED_CTE}, want AS (
+  SELECT symbol, unnest(range(
+    epoch_ms(coalesce(make_timestamp(epoch_ms(history_start) * 1000), TIMESTAMP '2023-12-31 08:00:00')),
+    epoch_ms(TIMESTAMP '2025-06-30 23:00:00') + 1, 3600000)) AS open_time
+  FROM markets
+), missing AS (
+  SELECT * FROM want w WHERE NOT EXISTS (SELECT 1 FROM klines_hourly k WHERE k.symbol = w.symbol AND k.open_time = w.open_time)
+), delivered AS (
+  SELECT * FROM (
+    SELECT d.*, row_number() OVER (PARTITION BY symbol, open_time ORDER BY received_at DESC, page_id DESC, pos) AS r
+    FROM decoded d WHERE received_at <= {_AS_OF} AND close_time < epoch_ms(received_at)
+  ) WHERE r = 1
+), repaired AS (
+  SELECT m.open_time, {", ".join(f"d.{c}" for c in _CANDLE_VALUES)}, m.symbol, d.page_id IS NOT NULL AS filled
+  FROM missing m LEFT JOIN delivered d ON d.symbol = m.symbol AND d.open_time = m.open_time
+)"""
+
+GAP_REPAIR = f"WITH {_REPAIRED_CTE} SELECT {CANDLE_COLS}, filled FROM repaired"
+
+GAP_CAUSES = f"""
+WITH {_REPAIRED_CTE}, asked AS (
+  SELECT m.symbol, m.open_time, p.received_at, p.reason IS NULL AS decoded
+  FROM repaired m JOIN page_status s ON s.symbol = m.symbol JOIN (
+    SELECT page_id, reason, received_at, request_start_ms, request_end_ms FROM page_status JOIN (
+      SELECT DISTINCT page_id, request_start_ms, request_end_ms FROM kline_pages) USING (page_id)
+  ) p ON p.page_id = s.page_id
+  WHERE NOT m.filled AND p.received_at <= {_AS_OF} AND epoch_ms(p.received_at) >= m.open_time + 3600000
+    AND m.open_time BETWEEN p.request_start_ms AND least(p.request_end_ms, p.request_start_ms + 999 * CAST(3600000 AS BIGINT))
+), counted AS (
+  SELECT symbol, open_time, count(*) FILTER (WHERE decoded) AS answered, count(*) FILTER (WHERE NOT decoded) AS failed, max(received_at) AS last
+  FROM asked GROUP BY symbol, open_time
+)
+SELECT m.symbol, make_timestamp(m.open_time * 1000) AS missing_time,
+  CASE WHEN answered > 0 THEN 'upstream' WHEN failed > 0 THEN 'failed' ELSE 'not_requested' END AS cause,
+  coalesce(answered, 0) AS answered, coalesce(failed, 0) AS failed, make_timestamp(epoch_ms(last) * 1000) AS last_asked_at
+FROM repaired m LEFT JOIN counted c ON c.symbol = m.symbol AND c.open_time = m.open_time WHERE NOT m.filled
+"""
+
+COERCE_NUMERIC = f"""
+WITH {DECODED_CTE}, fetched AS (
+  SELECT e.symbol, d.open_time, d.close_time, d.number_of_trades, {", ".join(f"d.{c}, e.el->>{i} AS {c}_text" for i, c in _TEXT_COLS.items())},
+    row_number() OVER (PARTITION BY e.symbol, d.open_time ORDER BY e.received_at, e.page_id, e.pos) AS r
+  FROM exploded e JOIN decoded d ON d.page_id = e.page_id AND d.pos = e.pos
+  WHERE e.received_at <= {_AS_OF} AND d.open_time BETWEEN epoch_ms(TIMESTAMP '2023-12-31 08:00:00') AND epoch_ms(TIMESTAMP '2025-06-30 23:00:00')
+), verdicts AS (
+  SELECT symbol, {", ".join(f"bool_or({c} IS NULL) AS {c}_bad" for c in _TEXT_COLS.values())} FROM fetched GROUP BY symbol
+)
+SELECT symbol, open_time, close_time, number_of_trades,
+  {", ".join(f"CASE WHEN NOT {c}_bad THEN {c} END AS {c}, CASE WHEN {c}_bad THEN {c}_text END AS {c}_text" for c in _TEXT_COLS.values())}
+FROM fetched JOIN verdicts USING (symbol) WHERE r = 1
+"""
+
+CANDLE_HISTORY = f"""
+WITH {DECODED_CTE}, arrived AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol, open_time, received_at ORDER BY page_id DESC, pos) AS r
+  FROM decoded WHERE open_time IS NOT NULL AND close_time < epoch_ms(received_at)
+), held AS (
+  SELECT {CANDLE_COLS}, NULL::TIMESTAMP AS since FROM klines_hourly
+  UNION ALL SELECT {CANDLE_COLS}, make_timestamp(epoch_ms(received_at) * 1000) FROM arrived WHERE r = 1
+), steps AS (
+  SELECT *, row_number() OVER w AS step, {", ".join(f"lag({c}) OVER w AS _{c}" for c in _CANDLE_VALUES)}
+  FROM held WINDOW w AS (PARTITION BY symbol, open_time ORDER BY since NULLS FIRST)
+)
+SELECT symbol, open_time, {", ".join(_CANDLE_VALUES)}, CAST(row_number() OVER w AS INTEGER) AS version, since AS valid_from, lead(since) OVER w AS valid_to
+FROM steps WHERE step = 1 OR {" OR ".join(f"{c} IS DISTINCT FROM _{c}" for c in _CANDLE_VALUES)}
+WINDOW w AS (PARTITION BY symbol, open_time ORDER BY since NULLS FIRST)
+"""
+
+_FRAME = """list(struct_pack(t := open_time, o := open_price, h := high_price, l := low_price, c := close_price))
+  OVER (PARTITION BY symbol ORDER BY open_time ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) AS frame"""
+
+REFRESH_AFTER_CORRECTIONS = f"""
+WITH {DECODED_CTE}, {_LATEST_FINISHED}, merged AS (
+  SELECT {CANDLE_COLS} FROM klines_hourly k
+  WHERE NOT EXISTS (SELECT 1 FROM latest b WHERE b.symbol = k.symbol AND b.open_time = k.open_time)
+  UNION ALL SELECT {CANDLE_COLS} FROM latest
+), {_ohlc_cte('klines_hourly', _session_ms('open_time'), 'before')}, {_metrics_cte('merged', name='after')},
+old AS (SELECT *, {_FRAME} FROM before), now AS (SELECT *, {_FRAME} FROM after)
+SELECT now.* EXCLUDE (frame), CASE WHEN old.frame IS NULL THEN 'new' WHEN old.frame[-1] <> now.frame[-1] THEN 'prices' ELSE 'statistics' END AS reason
+FROM now LEFT JOIN old ON old.symbol = now.symbol AND old.open_time = now.open_time
+WHERE old.frame IS NULL OR old.frame <> now.frame
+"""
+
+_DERIVED = ["volatility", '"range"'] + STAT_COLS.split(", ")
+
+
+def _apart(a: str, b: str) -> str:
+    return f"(({a} IS NULL) <> ({b} IS NULL) OR coalesce(abs({a} - {b}) > d.high_price * 1e-9, FALSE))"
+
+
+SESSION_TABLE_AUDIT = f"""
+WITH {_ohlc_cte('klines_hourly', _session_ms('open_time'))}, d AS (
+  SELECT * REPLACE (open_time - INTERVAL 3 HOUR AS open_time) FROM daily_sessions
+), prices AS (
+  SELECT symbol, open_time, open_price, high_price, low_price, close_price,
+    abs(open_price - close_price) AS volatility, high_price - low_price AS "range" FROM d
+), again AS (
+  SELECT {BASE_COLS}, {_STATS} FROM prices WINDOW {_WINDOWS}
+), checked AS (
+  SELECT d.*, list_filter([{", ".join(f"CASE WHEN {_apart('a.' + c, 'd.' + c)} THEN '{c.strip(chr(34))}' END" for c in _DERIVED)}],
+    lambda x: x IS NOT NULL) AS wrong_columns
+  FROM d JOIN again a ON a.symbol = d.symbol AND a.open_time = d.open_time
+), due AS (
+  SELECT o.* FROM ohlc o JOIN (SELECT symbol, max(open_time) AS latest FROM d GROUP BY symbol) l ON l.symbol = o.symbol AND o.open_time <= l.latest
+), found AS (
+  SELECT coalesce(d.symbol, o.symbol) AS symbol, coalesce(d.open_time, o.open_time) AS open_time,
+    CASE WHEN d.symbol IS NULL THEN 'missing' WHEN o.symbol IS NULL THEN 'unfounded'
+      WHEN {" OR ".join(_apart('d.' + c, 'o.' + c) for c in ("open_price", "high_price", "low_price", "close_price"))} THEN 'differs'
+      ELSE 'same' END AS against_candles, wrong_columns
+  FROM checked d FULL JOIN due o ON o.symbol = d.symbol AND o.open_time = d.open_time
+)
+SELECT * FROM found WHERE against_candles <> 'same' OR len(wrong_columns) > 0
+"""
+
+# At 2025-07-01 00:30 UTC the session that began on 2025-06-30 08:00 is 16 whole hours old.
+SESSION_SO_FAR = f"""
+WITH {DECODED_CTE}, live AS (
+  SELECT * FROM (
+    SELECT d.*, row_number() OVER (PARTITION BY symbol, open_time ORDER BY received_at DESC, page_id DESC, pos) AS r
+    FROM decoded d WHERE received_at <= {_AS_OF} AND open_time >= epoch_ms(TIMESTAMP '2025-05-22 08:00:00')
+  ) WHERE r = 1 AND open_time - {_session_ms('open_time')} < 16 * 3600000
+), {_ohlc_cte('live', _session_ms('open_time'))}, s AS (
+  SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY open_time DESC) AS n FROM ohlc WHERE open_time <= TIMESTAMP '2025-06-30 08:00:00'
+), cur AS (SELECT * FROM s WHERE open_time = TIMESTAMP '2025-06-30 08:00:00')
+SELECT cur.symbol, cur.open_time, CAST(16 AS INTEGER) AS hours, cur.volatility, cur."range", CAST(count(e.symbol) AS INTEGER) AS sessions,
+  quantile_cont(e.volatility, 0.5) AS vol_median, quantile_cont(e."range", 0.5) AS ran_median,
+  avg(CASE WHEN e.volatility < cur.volatility THEN 1.0 WHEN e.symbol IS NOT NULL THEN 0.0 END) AS vol_below,
+  avg(CASE WHEN e."range" < cur."range" THEN 1.0 WHEN e.symbol IS NOT NULL THEN 0.0 END) AS ran_below
+FROM cur LEFT JOIN s e ON e.symbol = cur.symbol AND e.n BETWEEN 2 AND 31 GROUP BY ALL
+"""
+
 # Query name -> statement, for every job that has one.
 BY_QUERY = {
     "answer_api_requests": ANSWER_API_REQUESTS,
@@ -706,4 +842,11 @@ BY_QUERY = {
     "to_local_time": TO_LOCAL_TIME,
     "upsert": UPSERT,
     "wall_clock_sessions": WALL_CLOCK_SESSIONS,
+    "gap_repair": GAP_REPAIR,
+    "gap_causes": GAP_CAUSES,
+    "coerce_numeric": COERCE_NUMERIC,
+    "candle_history": CANDLE_HISTORY,
+    "refresh_after_corrections": REFRESH_AFTER_CORRECTIONS,
+    "session_table_audit": SESSION_TABLE_AUDIT,
+    "session_so_far": SESSION_SO_FAR,
 }

@@ -75,15 +75,6 @@ API_REQUESTS = T.StructType(
     ]
 )
 
-TABLES = {
-    "kline_pages": KLINE_PAGES,
-    "klines_hourly": KLINES_HOURLY,
-    "markets": MARKETS,
-    "session_marks": SESSION_MARKS,
-    "api_requests": API_REQUESTS,
-}
-
-
 def statistic_columns(windows=WINDOWS, metrics=METRICS, statistics=STATISTICS):
     """Names of the trailing statistics, ordered by metric, then window, then statistic."""
     return [f"{m}_{s}_{n}" for m, _ in metrics for n in windows for s, _ in statistics]
@@ -104,3 +95,17 @@ SESSIONS = T.StructType(
     [T.StructField(n, t) for n, t in SESSION_BASE_FIELDS]
     + [T.StructField(c, T.DoubleType()) for c in statistic_columns()]
 )
+
+# The session table as other systems keep it: starts as Moscow wall-clock times.
+DAILY_SESSIONS = T.StructType(
+    [T.StructField(f.name, T.TimestampNTZType() if f.name == "open_time" else f.dataType) for f in SESSIONS.fields]
+)
+
+TABLES = {
+    "kline_pages": KLINE_PAGES,
+    "klines_hourly": KLINES_HOURLY,
+    "markets": MARKETS,
+    "session_marks": SESSION_MARKS,
+    "api_requests": API_REQUESTS,
+    "daily_sessions": DAILY_SESSIONS,
+}

@@ -53,10 +53,34 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _file(spark: SparkSession, path: str):
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write one line of ASCII text to a small file, in place of what it held."""
+    files, target = _file(spark, path)
+    out = files.create(target, True)
+    out.writeBytes(text)
+    out.close()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file; empty if there is no such file."""
+    files, target = _file(spark, path)
+    if not files.exists(target):
+        return ""
+    stream = files.open(target)
+    text = stream.readLine()
+    stream.close()
+    return text or ""
+
+
 def remove_own_table(spark: SparkSession, path: str) -> None:
     """Remove a folder that this run made with ``new_table_path`` and no longer needs."""
-    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(target, True)
+    files, target = _file(spark, path)
+    files.delete(target, True)
 
 
 def new_table_path(spark: SparkSession, name: str) -> str:

@@ -38,8 +38,10 @@ def with_decode_status(pages: DataFrame) -> DataFrame:
     framed = F.concat(F.lit('{"a":'), F.col("body"), F.lit(',"z":1}'))
     read = F.when(status_ok & F.col("body").isNotNull(), F.from_json(framed, f"a {CANDLE_ARRAY}, z int", STRICT_JSON))
     parsed = pages.withColumn("_framed", read).withColumn("_parsed", F.col("_framed.a"))
-    # Reaching the field after the body shows that nothing follows the body's one value.
-    whole = F.coalesce(F.col("_framed.z") == 1, F.lit(False))
+    # Reaching the field after the body shows that nothing follows the body's one value, unless the
+    # body adds fields of its own. That takes a colon, which arrays of numbers hardly ever hold.
+    alone = ~F.contains("body", F.lit(":")) | F.coalesce(F.size(F.json_object_keys(framed)) == 2, F.lit(False))
+    whole = F.coalesce(F.col("_framed.z") == 1, F.lit(False)) & alone
     reason = (
         F.when(~status_ok, F.lit("http_status"))
         .when(F.col("body").isNull(), F.lit("no_body"))
@@ -71,11 +73,19 @@ def _typed_candles(exploded: DataFrame, keep: list[str]) -> DataFrame:
     )
 
 
+def _exploded(status: DataFrame) -> DataFrame:
+    exploded = status.select("page_id", "symbol", "received_at", F.posexplode_outer("candles").alias("pos", "c"))
+    return exploded.where(F.col("pos").isNotNull()).withColumn("pos", F.col("pos").cast("int"))
+
+
+def candle_arrays(pages: DataFrame) -> DataFrame:
+    """The candle arrays of all decodable pages as received: page_id, symbol, received_at, pos, c."""
+    return _exploded(with_decode_status(pages))
+
+
 def deliveries_from_status(status: DataFrame) -> DataFrame:
     """``decode_deliveries`` for pages that already went through ``with_decode_status``."""
-    exploded = status.select("page_id", "symbol", "received_at", F.posexplode_outer("candles").alias("pos", "c"))
-    exploded = exploded.where(F.col("pos").isNotNull()).withColumn("pos", F.col("pos").cast("int"))
-    return _typed_candles(exploded, ["page_id", "pos", "symbol", "received_at"])
+    return _typed_candles(_exploded(status), ["page_id", "pos", "symbol", "received_at"])
 
 
 def decode_deliveries(pages: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 
-TABLES = ("kline_pages", "klines_hourly", "markets", "session_marks", "api_requests")
+TABLES = ("kline_pages", "klines_hourly", "markets", "session_marks", "api_requests", "daily_sessions")
 
 
 def duckdb_frame(tables_dir: str, sql: str) -> pd.DataFrame:
@@ -29,7 +29,7 @@ def _normalise(df: pd.DataFrame) -> pd.DataFrame:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
             out[c] = s.astype("datetime64[ns]").astype("int64").where(s.notna(), None).astype("object")
         elif s.dtype == object and len(s) and any(isinstance(v, (list, tuple, np.ndarray)) for v in s.dropna()):
-            out[c] = s.map(lambda v: None if v is None else tuple(v))
+            out[c] = s.map(lambda v: tuple(v) if isinstance(v, (list, tuple, np.ndarray)) else None)
         elif pd.api.types.is_float_dtype(s):
             out[c] = s.astype("float64")
         elif pd.api.types.is_bool_dtype(s) or pd.api.types.is_integer_dtype(s):
