@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from candlestack.llm.bitmaps import likely_among
 from candlestack.llm.components import connected_components
 from candlestack.llm.groups import block_pairs, local_components, map_groups
 from candlestack.llm.storage import stored
@@ -155,7 +156,10 @@ def near_duplicates(documents: DataFrame, id_col: str = "doc_id", text_col: str
             packed = [values[a:b].tobytes() for a, b in zip(begins[:-1], begins[1:])]
             yield pa.record_batch([part.column("id"), part.column("component"), pa.array(packed, pa.binary())], names=["id", "component", "shingles"])
 
-    full = texts.join(groups.withColumnRenamed("node", "id"), "id").select("id", "component", "text")
+    # Most documents have no likely partner: their texts stay out of the exchange. The hint makes
+    # the plan, and so the disk it needs, the same at every size.
+    some = likely_among(texts, groups.select("node"), "id")
+    full = some.join(groups.withColumnRenamed("node", "id").hint("merge"), "id").select("id", "component", "text")
     meetings = block_pairs(full, "component", "id", GROUP).select("meeting", "id", F.col("meeting").alias("component"), "text")
     confirmed = map_groups(
         meetings.mapInArrow(shingles, "id long, component long, shingles binary"), "component", _confirmed(percent), "a long, b long"

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlestack.llm.bitmaps import bitmaps, contains
 from candlestack.llm.storage import stored
 from candlestack.llm.words import mix, text_buffers, text_slices, word_hashes
 
@@ -23,7 +24,6 @@ BITS = 1 << 25  # of the bitmap for phrases of one length
 SAMPLE = 1 / 16  # of the documents
 PROPOSED = 2  # occurrences in the sample that propose a phrase
 SLICE = 1 << 22  # bytes of text counted together
-_CHUNK = 32768  # bits in one of Spark's bitmaps
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 COUNTS = "words int, first long, rest long, lang string, word string, n long"
 
@@ -67,11 +67,7 @@ def _slices(data: np.ndarray, ranges: np.ndarray) -> pa.Array:
 
 
 def _has(bitmap: bytes | None, keys: np.ndarray) -> np.ndarray:
-    if bitmap is None:
-        return np.ones(len(keys), dtype=bool)
-    places = keys % np.uint64(BITS)
-    table = np.frombuffer(bitmap, dtype=np.uint8)
-    return (table[places >> np.uint64(3)] >> (places & np.uint64(7)).astype(np.uint8)) & 1 > 0
+    return np.ones(len(keys), dtype=bool) if bitmap is None else contains(bitmap, keys)
 
 
 def counted(documents: DataFrame, longest: int, proposed: list[bytes | None], before: list[bytes | None] | None) -> DataFrame:
@@ -133,19 +129,10 @@ def keyed(counts: DataFrame) -> DataFrame:
     return counts.mapInArrow(run, f"{COUNTS}, key long")
 
 
-def bitmaps(phrases: DataFrame, longest: int) -> list[bytes]:
-    """One bitmap of the keys for each length below ``longest``, put together by Spark in pieces."""
-    place = F.col("key").bitwiseAND(BITS - 1) + 1  # Spark's bitmaps count from 1
-    pieces = (
-        phrases.where(F.col("words").between(1, longest - 1))
-        .groupBy("words", F.bitmap_bucket_number(place).alias("piece"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-    )
-    found = [bytearray(BITS // 8) for _ in range(longest - 1)]
-    for row in pieces.collect():
-        start = (row["piece"] - 1) * _CHUNK // 8
-        found[row["words"] - 1][start : start + _CHUNK // 8] = row["bits"]
-    return [bytes(f) for f in found]
+def _proposals(phrases: DataFrame, longest: int) -> list[bytes]:
+    """One bitmap of the keys for each length below ``longest``."""
+    parts = phrases.where(F.col("words").between(1, longest - 1)).select((F.col("words") - 1).alias("part"), "key")
+    return bitmaps(parts, longest - 1, BITS)
 
 
 def frequent_phrases(documents: DataFrame, longest: int = 3, minimum: int = 10, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -156,13 +143,13 @@ def frequent_phrases(documents: DataFrame, longest: int = 3, minimum: int = 10,
     lang = F.coalesce(F.col(lang_col).cast("string"), F.lit("und"))
     texts = documents.select(F.col(text_col).alias("text"), lang.alias("lang"), F.xxhash64(lang).alias("number"))
     sample = counted(texts.sample(SAMPLE, seed=1), longest - 1, [None] * longest, None)
-    proposed = bitmaps(keyed(sample.where(F.col("n") >= PROPOSED)), longest)
+    proposed = _proposals(keyed(sample.where(F.col("n") >= PROPOSED)), longest)
     before, found = None, None
     while True:
         counts = keyed(counted(texts, longest, proposed, before).where((F.col("words") == 0) | (F.col("n") >= minimum)))
         passed = stored(counts, "phrases")
         found = passed if found is None else found.union(passed)
-        grown = [_union(a, b) for a, b in zip(proposed, bitmaps(passed, longest))]
+        grown = [_union(a, b) for a, b in zip(proposed, _proposals(passed, longest))]
         if grown == proposed:
             return found
         before, proposed = proposed, grown
