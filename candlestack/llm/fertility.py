@@ -6,9 +6,10 @@ tokens. The usual range of each measure is learned for every language and text l
 documents, and a document outside of it is rejected.
 """
 
-import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,8 @@ from candlestack.llm.words import BLANK, mix, text_slices
 
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5  # words that must recur together to count as repeated
-PART = 1 << 20  # characters encoded at a time; longer texts are cut before a word
+MEMORY = 400_000  # words remembered before starting anew
+LONG = 64  # bytes of the longest word remembered
 # The measures with a usual range, whether too little or too much is suspicious, and how far
 # from the quartile, at least, a value must lie: as a share of the median, or absolutely.
 RANGES = {
@@ -36,20 +38,20 @@ MEASURES = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_r
 MEASURES += ", chars_per_piece double, chars_per_byte_token double, entropy double, fallback_share double"
 
 
-def repeated_words(words: list[bytes], window: int = WINDOW) -> int:
-    """How many words lie in runs of ``window`` words that occur twice or more, the first included."""
-    if len(words) <= window:
-        return 0
-    numbers: dict[bytes, int] = {}
-    ids = np.array([numbers.setdefault(w, len(numbers)) for w in words], dtype=np.uint64)
-    n = len(ids) - window + 1
-    runs = np.zeros(n, dtype=np.uint64)
+def repeated_words(words: np.ndarray, owner: np.ndarray, texts: int, window: int = WINDOW) -> np.ndarray:
+    """For each text, how many words lie in runs of ``window`` words that it has twice or more, the
+    first included. ``words`` are numbers, and ``owner`` says which text each one is in."""
+    n = len(words) - window + 1
+    if n <= 0:
+        return np.zeros(texts, np.int64)
+    runs = owner[:n].astype(np.uint64)
     for k in range(window):
-        runs = mix(runs * np.uint64(0x9E3779B97F4A7C15) + ids[k : k + n] + np.uint64(1))
-    _, which, counts = np.unique(runs, return_inverse=True, return_counts=True)
-    again = np.flatnonzero(counts[which] > 1)
-    change = np.bincount(again, minlength=len(ids) + 1) - np.bincount(again + window, minlength=len(ids) + 1)
-    return int(np.count_nonzero(np.cumsum(change[: len(ids)])))
+        runs = mix(runs * np.uint64(0x9E3779B97F4A7C15) + words[k : k + n].astype(np.uint64) + np.uint64(1))
+    inside = np.flatnonzero(owner[:n] == owner[window - 1 :])
+    _, which, counts = np.unique(runs[inside], return_inverse=True, return_counts=True)
+    again = inside[counts[which] > 1]
+    change = np.bincount(again, minlength=len(words) + 1) - np.bincount(again + window, minlength=len(words) + 1)
+    return np.bincount(owner[np.cumsum(change[:-1]) > 0], minlength=texts)
 
 
 def repeated_lines(data: bytes) -> int:
@@ -63,27 +65,56 @@ def repeated_lines(data: bytes) -> int:
     return again
 
 
-@lru_cache(maxsize=1)
-def vocabularies(piece_file: str, rank_file: str):
-    """A vocabulary of word pieces with byte fallback, which of its pieces are bytes, and a
-    byte-level one; tasks of one Python process share them."""
-    import sentencepiece
-    import tiktoken
-
-    pieces = sentencepiece.SentencePieceProcessor(model_file=piece_file)
-    ranks = {token: rank for rank, token in enumerate(read_ranks(rank_file))}
-    byte_level = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-    return pieces, np.array([pieces.is_byte(i) for i in range(pieces.get_piece_size())]), byte_level
+class WordTokens:
+    """Encodes words, each behind a space, by a vocabulary of pieces with byte fallback and by a
+    byte-level one. Each distinct word is encoded once, as long as it is remembered."""
+
+    def __init__(self, piece_file: str, rank_file: str):
+        import sentencepiece
+        import tiktoken
+
+        self.pieces = sentencepiece.SentencePieceProcessor(model_file=piece_file)
+        self.is_byte = np.array([self.pieces.is_byte(i) for i in range(self.pieces.get_piece_size())])
+        ranks = {token: rank for rank, token in enumerate(read_ranks(rank_file))}
+        self.byte_level = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.known: dict[bytes, tuple[array, int]] = {}
+
+    def encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pieces of all words in a row, where each word's begin, and its number of byte-level
+        tokens. Only short words are remembered, so that the memory used stays bounded."""
+        if len(self.known) + len(words) > MEMORY:
+            self.known = {}
+        found = dict.fromkeys(words)
+        new = [word for word in words if word not in self.known]
+        plain = [word.decode() for word in new]
+        for word, text, ids in zip(new, plain, self.pieces.encode(plain, num_threads=1)):
+            found[word] = array("i", ids), len(self.byte_level.encode_ordinary(" " + text))
+        both = [found[word] or self.known[word] for word in words]
+        self.known |= {word: found[word] for word in new if len(word) <= LONG}
+        begins = np.cumsum([0, *(len(ids) for ids, _ in both)])
+        return np.frombuffer(b"".join(ids for ids, _ in both), dtype=np.int32), begins, np.array([n for _, n in both], dtype=np.int64)
 
 
-def _parts(text: str) -> list[str]:
-    cuts = [0]
-    while len(text) - cuts[-1] > PART:
-        gap = re.compile(r"(?<=\S)(?=\s)").search(text, cuts[-1] + PART)
-        if gap is None:
-            break
-        cuts.append(gap.start())
-    return [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
+@lru_cache(maxsize=1)
+def word_tokens(piece_file: str, rank_file: str) -> WordTokens:
+    """The encoder of two vocabularies; tasks of one Python process share it."""
+    return WordTokens(piece_file, rank_file)
+
+
+def token_measures(words: np.ndarray, owner: np.ndarray, texts: int, encoded, is_byte: np.ndarray) -> tuple[np.ndarray, ...]:
+    """For each text: its number of pieces and of byte-level tokens, the entropy of its pieces in
+    bits, and how many of them are bytes. ``encoded`` is what `WordTokens.encode` gives."""
+    pieces, begins, byte_tokens = encoded
+    sizes = np.diff(begins)[words]
+    place = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes - begins[words], sizes)
+    piece, owns = pieces[place], np.repeat(owner, sizes)
+    total = np.bincount(owns, minlength=texts)
+    kinds, counts = np.unique(owns * np.int64(len(is_byte)) + piece, return_counts=True)
+    spread = np.bincount(kinds // len(is_byte), weights=counts * np.log2(counts), minlength=texts)
+    some = np.maximum(total, 1)
+    entropy = np.maximum(np.log2(some) - spread / some, 0)
+    level = np.bincount(owner, weights=byte_tokens[words], minlength=texts).astype(np.int64)
+    return total, level, entropy, np.bincount(owns[is_byte[piece]], minlength=texts)
 
 
 def measure(documents: DataFrame, piece_file: str, rank_file: str, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
@@ -94,26 +125,24 @@ def measure(documents: DataFrame, piece_file: str, rank_file: str, id_col: str =
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, is_byte, byte_level = vocabularies(piece_file, rank_file)
-        blanks, marks = bytes(np.flatnonzero(BLANK).tolist()), bytes(set(range(256)) - set(SYMBOLS))
+        tokens = word_tokens(piece_file, rank_file)
+        unseen, marks = bytes(np.flatnonzero(BLANK).tolist()) + bytes(range(128, 192)), bytes(set(range(256)) - set(SYMBOLS))
         for part in (p for b in batches for p in text_slices(b, "text")):
-            rows = []
-            for text in part.column("text").to_pylist():
-                text = text or ""
-                data = text.encode()
-                words = data.split()
-                chars = len(text) - (len(data) - len(data.translate(None, blanks)))
-                counts, byte_tokens = np.zeros(len(is_byte), dtype=np.int64), 0
-                for some in _parts(text):
-                    counts += np.bincount(pieces.encode(some), minlength=len(is_byte))
-                    byte_tokens += len(byte_level.encode_ordinary(some))
-                tokens = int(counts.sum())
-                row = [len(words), chars, len(data.translate(None, marks)), repeated_lines(data), repeated_words(words), tokens]
-                if tokens:
-                    share = counts[counts > 0] / tokens
-                    row += [chars / tokens, chars / byte_tokens, float(-(share * np.log2(share)).sum()), float(counts[is_byte].sum() / tokens)]
-                rows.append(row + [None] * (10 - len(row)))
-            columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), [pa.int64()] * 6 + [pa.float64()] * 4)]
+            texts = [(t or "").encode() for t in part.column("text").to_pylist()]
+            split = [text.split() for text in texts]
+            n_words = np.array(list(map(len, split)), dtype=np.int64)
+            owner = np.repeat(np.arange(len(texts)), n_words)
+            coded = pa.array(list(chain.from_iterable(split)), pa.large_binary()).dictionary_encode()
+            words = coded.indices.to_numpy()
+            encoded = tokens.encode(coded.dictionary.to_pylist())
+            total, level, entropy, fallback = token_measures(words, owner, len(texts), encoded, tokens.is_byte)
+            # Code points are the bytes that don't continue a character; blanks aren't part of words.
+            chars = np.array([len(t.translate(None, unseen)) for t in texts], dtype=np.int64)
+            counts = [n_words, chars, [len(t.translate(None, marks)) for t in texts], list(map(repeated_lines, texts))]
+            counts += [repeated_words(words, owner, len(texts)), total]
+            none = total == 0
+            shares = [chars / np.maximum(total, 1), chars / np.maximum(level, 1), entropy, fallback / np.maximum(total, 1)]
+            columns = [pa.array(c, pa.int64()) for c in counts] + [pa.array(c, pa.float64(), mask=none) for c in shares]
             yield pa.record_batch([part.column("id"), part.column("lang"), *columns], names=names)
 
     schema = f"id long, lang string, {MEASURES}"
