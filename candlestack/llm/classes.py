@@ -1,11 +1,15 @@
 """A class-based bigram language model whose word classes are found by exchange clustering.
 
 The probability of a word is that of its class after the class before it, times that of the word
-within its class. Words below a share of all tokens form one class of their own, which also keeps
-some probability for unknown words.
+within its class. Frequent words are exchanged between classes until these predict best; then every
+other word that occurs often enough joins the class where it gains most. The few words left form a
+class of their own, which also keeps some probability for unknown words.
+
+Counts and classes of all words stay in tables. Only frequent words, of which there can't be more
+than a fixed number, are held by the driver and the tasks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,23 +17,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlestack.llm.storage import stored
-from candlestack.llm.words import text_slices, word_hashes
+from candlestack.llm.storage import discard, stored
+from candlestack.llm.words import mix, text_slices, word_hashes
 
 CLASSES = 48
-CLUSTERED = 5e-5  # words with this share of all tokens or more, so at most 20,000, get classes
-LOOKUP = 1e-6  # tasks hold the counts of words with this share, so of at most a million
+MINIMUM = 3  # words that occur this often get a class
+EXCHANGED = 5e-5  # words with this share of all tokens, so at most 20,000, are exchanged in rounds
+LOOKUP = 1e-6  # tasks hold the counts and classes of words with this share, so of at most a million
 ROUNDS = 10
 END = np.uint64(0x2545F4914F6CDD1D)  # stands for the end of a text
-HELD = 1 << 22  # words or pairs a task counts before it hands them on
+HELD = 1 << 22  # values a task gathers before it counts them and hands them on
 
 
 @dataclass
 class ClassModel:
-    """``words`` (sorted hashes) and their ``counts`` and ``classes`` hold the frequent words; the
-    table ``vocabulary`` (word, n) holds all. ``transition`` is log10 P(class | class before)."""
+    """``words`` (sorted hashes), ``counts`` and ``classes`` describe the frequent words; the table
+    ``others`` (word, n, class) describes the rest. The last class is that of rare words.
+
+    ``transition`` is log10 P(class | class before), ``class_tokens`` the tokens of each class, and
+    ``unknown`` log10 P(unknown word | last class). Words of that class lose ``discount`` for it.
+    """
 
-    vocabulary: DataFrame
+    others: DataFrame
     tokens: int
     distinct: int
     words: np.ndarray
@@ -38,7 +47,7 @@ class ClassModel:
     transition: np.ndarray
     class_tokens: np.ndarray
     discount: float
-    rare_words: int
+    unknown: float
 
 
 def _sequence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,25 +58,28 @@ def _sequence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return out, begins + np.arange(len(begins))
 
 
-def _counted(rows: DataFrame, items, name: str) -> DataFrame:
+def _combined(batches: Iterator[pa.RecordBatch], items: Callable, combine: Callable) -> Iterator[pa.RecordBatch]:
+    """Gather what ``items(texts)`` gives, and hand it on as ``combine`` counts it."""
+    held, size = [], 0
+    for part in (p for b in batches for p in text_slices(b, "text")):
+        held.append(items(part.column("text")))
+        size += held[-1].size
+        if size >= HELD:
+            yield combine(np.concatenate(held, axis=-1))
+            held, size = [], 0
+    if held:
+        yield combine(np.concatenate(held, axis=-1))
+
+
+def _counted(rows: DataFrame, items: Callable, name: str) -> DataFrame:
     """Count what ``items(texts)`` gives, first within each task."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for part in (p for b in batches for p in text_slices(b, "text")):
-            held.append(items(part.column("text")))
-            size += len(held[-1])
-            if size >= HELD:
-                yield batch(held)
-                held, size = [], 0
-        if held:
-            yield batch(held)
-
-    def batch(held):
-        values, n = np.unique(np.concatenate(held), return_counts=True)
+    def combine(values: np.ndarray) -> pa.RecordBatch:
+        values, n = np.unique(values, return_counts=True)
         return pa.record_batch([pa.array(values.view(np.int64)), pa.array(n)], names=[name, "n"])
 
-    return rows.mapInArrow(count, f"{name} long, n long").groupBy(name).agg(F.sum("n").alias("n"))
+    counted = rows.mapInArrow(lambda batches: _combined(batches, items, combine), f"{name} long, n long")
+    return counted.groupBy(name).agg(F.sum("n").alias("n"))
 
 
 def _places(words: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -95,16 +107,20 @@ def exchange(pairs: DataFrame, words: int, classes: int = CLASSES, rounds: int =
         np.add.at(table, assigned, after)
         if turn == rounds:
             return assigned, table
-        smooth = table + 0.1
-        size = smooth.sum(axis=1)
-        gain = after @ np.log(smooth / size[:, None]).T + before @ np.log(smooth / size[:, None])
-        gain -= after.sum(axis=1)[:, None] * np.log(size)[None, :]
-        best = gain[:, :own].argmax(axis=1)
+        best = (np.hstack([before, after]) @ _gains(table)).argmax(axis=1)
         moves = (np.arange(words + 1) * 2654435761 >> 7) % 2 == turn % 2
         moves[words] = False
         assigned = np.where(moves, best, assigned)
 
 
+def _gains(table: np.ndarray) -> np.ndarray:
+    """What a word gains in each class (but the last) for each class before it, then after it."""
+    smooth = table + 0.1
+    size = smooth.sum(axis=1)
+    follows = np.log(smooth / size[:, None])
+    return np.vstack([follows, follows.T - np.log(size)])[:, :-1]
+
+
 def _beside(pairs: DataFrame, assigned: np.ndarray, words: int, classes: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(2 * words * classes, dtype=np.int64)
@@ -122,96 +138,206 @@ def _beside(pairs: DataFrame, assigned: np.ndarray, words: int, classes: int) ->
     return total.reshape(2, words, classes)
 
 
+def _join_classes(texts: DataFrame, known: np.ndarray, assigned: np.ndarray, table: np.ndarray) -> DataFrame:
+    """Give each word that isn't ``known`` the class where it gains most: (word, n, class).
+
+    What counts is the classes of the known words beside it. Words below ``MINIMUM`` get the last.
+    """
+    classes, gains = len(table), _gains(table)
+
+    def beside(column: pa.Array) -> np.ndarray:
+        sequence = np.append(END, _sequence(column)[0])
+        place = _places(sequence, known)
+        own = assigned[place]
+        at = np.flatnonzero(place[:-1] == len(known))  # never the last one, which is an end
+        return np.stack([np.tile(sequence[at].view(np.int64), 2), np.append(own[at - 1], classes + own[at + 1])])
+
+    def combine(values: np.ndarray) -> pa.RecordBatch:
+        words, place = np.unique(values[0], return_inverse=True)
+        cells, n = np.unique(place * (2 * classes) + values[1], return_counts=True)
+        return pa.record_batch([pa.array(words[cells // (2 * classes)]), pa.array(cells % (2 * classes)), pa.array(n)], names=["word", "cell", "n"])
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            cells = batch.column("cells")
+            begins = np.append(0, np.cumsum(cells.value_lengths().to_numpy()))[:-1]
+            cell, n = (cells.flatten().field(k).to_numpy() for k in (0, 1))
+            count = np.add.reduceat(np.where(cell < classes, n, 0), begins)
+            best = np.add.reduceat(gains[cell] * n[:, None], begins).argmax(axis=1)
+            best[count < MINIMUM] = classes - 1
+            yield pa.record_batch([batch.column("word"), pa.array(count), pa.array(best)], names=["word", "n", "class"])
+
+    counted = texts.mapInArrow(lambda batches: _combined(batches, beside, combine), "word long, cell long, n long")
+    # One exchange serves both steps; a word has at most two cells for each class.
+    cells = counted.repartition("word").groupBy("word", "cell").agg(F.sum("n").alias("n"))
+    return cells.groupBy("word").agg(F.collect_list(F.struct("cell", "n")).alias("cells")).mapInArrow(choose, "word long, n long, class long")
+
+
+def _pairs(sequence: np.ndarray, own: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
+    """The class before each word, the places where it or the word's own isn't at hand (below 0),
+    and those pairs as columns: first, first_class, second, second_class.
+
+    A word whose class is at hand gets an arbitrary key, so that frequent words don't meet in one task.
+    """
+    before = np.append(end, own[:-1])
+    at = np.flatnonzero((before < 0) | (own < 0))
+    first = np.append(END, sequence[:-1])[at]
+    spread = mix(sequence[at] + first + at.astype(np.uint64))
+    columns = []
+    for words, classes in ((first, before[at]), (sequence[at], own[at])):
+        columns += [pa.array(np.where(classes < 0, words, spread).view(np.int64)), pa.array(classes, mask=classes < 0)]
+    return before, at, columns
+
+
+PAIR = "first long, first_class long, second long, second_class long"
+
+
+def _with_classes(pairs: DataFrame, others: DataFrame, last: int) -> DataFrame:
+    """Look up the missing classes of pairs; adds ``looked_up`` (the second word was) and its ``found`` count."""
+    first = others.select(F.col("word").alias("first"), F.col("class").alias("class_1"))
+    second = others.select(F.col("word").alias("second"), F.col("class").alias("class_2"), F.col("n").alias("found"))
+    pairs = pairs.withColumn("looked_up", F.col("second_class").isNull())
+    return pairs.join(first, "first", "left").join(second, "second", "left").withColumns(
+        {
+            "first_class": F.coalesce("first_class", "class_1", F.lit(last)),
+            "second_class": F.coalesce("second_class", "class_2", F.lit(last)),
+            "found": F.coalesce("found", F.lit(0)),
+        }
+    )
+
+
+def _class_pairs(texts: DataFrame, words: np.ndarray, classes: np.ndarray, others: DataFrame, last: int) -> np.ndarray:
+    """How often each class follows each other one, over all words."""
+    size = last + 1
+    shared = texts.sparkSession.sparkContext.broadcast((words, np.append(classes, -1)))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, classes = shared.value
+        end = classes[_places(np.array([END]), words)][0]
+        total = np.zeros(size * size, np.int64)
+        names = ["first", "first_class", "second", "second_class", "n"]
+        for part in (p for b in batches for p in text_slices(b, "text")):
+            sequence, _ = _sequence(part.column("text"))
+            own = classes[_places(sequence, words)]
+            before, at, columns = _pairs(sequence, own, end)
+            total += np.bincount(np.delete(before * size + own, at), minlength=size * size)
+            yield pa.record_batch([*columns, pa.array(np.ones(len(at), np.int64))], names=names)
+        some = np.flatnonzero(total)
+        key = pa.array(some)
+        yield pa.record_batch([key, pa.array(some // size), key, pa.array(some % size), pa.array(total[some])], names=names)
+
+    pairs = _with_classes(texts.mapInArrow(count, f"{PAIR}, n long"), others, last)
+    table = np.zeros((size, size))
+    for first, second, n in pairs.groupBy("first_class", "second_class").agg(F.sum("n")).collect():  # one row a pair of classes
+        table[first, second] = n
+    return table
+
+
 def fit(documents: DataFrame, text_col: str = "text", classes: int = CLASSES) -> ClassModel:
     """Learn from all rows; a null text is empty, and an end follows every text."""
     texts = documents.select(F.col(text_col).alias("text"))
     vocabulary = stored(_counted(texts, lambda t: _sequence(t)[0], "word"), "vocabulary")
-    once, twice = (F.count_if(F.col("n") == k) for k in (1, 2))
-    tokens, distinct, once, twice = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), once, twice).first()
-    frequent = vocabulary.where(F.col("n") >= LOOKUP * tokens).toPandas()
-    words = frequent["word"].to_numpy(dtype=np.int64).view(np.uint64)
-    order = np.argsort(words)
-    words, counts = words[order], frequent["n"].to_numpy(dtype=np.int64)[order]
-
-    clustered = np.flatnonzero(counts >= CLUSTERED * tokens)
-    known = words[clustered]
+    n = F.col("n")
+    tokens, distinct, once, twice = vocabulary.agg(F.coalesce(F.sum(n), F.lit(0)), F.count("*"), F.count_if(n == 1), F.count_if(n == 2)).first()
+    end = F.col("word") == int(END.view(np.int64))
+    frequent = vocabulary.where((n >= max(EXCHANGED * tokens, MINIMUM)) | end).toPandas().to_numpy(dtype=np.int64)
+    rare_words = vocabulary.where((n < MINIMUM) & ~end).count()
+    discard(vocabulary)
+    frequent = frequent[np.argsort(frequent[:, 0].view(np.uint64))]
+    known = frequent[:, 0].copy().view(np.uint64)
 
     def pairs(column: pa.Array) -> np.ndarray:
-        sequence, _ = _sequence(column)
-        place = _places(np.append(END, sequence), known)
+        place = _places(np.append(END, _sequence(column)[0]), known)
         return place[:-1] * (len(known) + 1) + place[1:]
 
-    assigned, table = exchange(stored(_counted(texts, pairs, "pair"), "word-pairs"), len(known), classes)
-    every = np.full(len(words), classes)
-    every[clustered] = assigned[:-1]
+    counted = stored(_counted(texts, pairs, "pair"), "word-pairs")
+    assigned, table = exchange(counted, len(known), classes)
+    discard(counted)
+
+    others = stored(_join_classes(texts, known, assigned, table), "word-classes")
+    more = others.where(n >= LOOKUP * tokens).toPandas().to_numpy(dtype=np.int64)
+    held = np.vstack([np.column_stack([frequent, assigned[:-1]]), more])
+    held = held[np.argsort(held[:, 0].copy().view(np.uint64))]
+    words, counts, own = held[:, 0].copy().view(np.uint64), held[:, 1].copy(), held[:, 2].copy()
+    others = others.where(n < LOOKUP * tokens)
+    table = _class_pairs(texts, words, own, others, classes)
     smooth = table + 0.1
+    discount = (once + 1) / (once + 2 * twice + 2)
+    class_tokens = np.maximum(table.sum(axis=0), 1)
     return ClassModel(
-        vocabulary, tokens, distinct, words, counts, every,
+        others, tokens, distinct, words, counts, own,
         np.log10(smooth / smooth.sum(axis=1, keepdims=True)),
-        np.maximum(np.append(np.bincount(assigned[:-1], weights=counts[clustered], minlength=classes), tokens - counts[clustered].sum()), 1),
-        once / (once + 2 * twice) if once else 0.5,
-        distinct - len(clustered),
+        class_tokens,
+        discount,
+        float(np.log10(discount * rare_words / class_tokens[-1])) if rare_words else 0.0,
     )
 
 
 def score(documents: DataFrame, model: ClassModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Log10 probabilities of whole texts, one row per document; ids must be unique.
+    """Log10 probabilities of whole texts, one row for each row of ``documents``.
 
     Returns (id_col, n_tokens, n_known, base_score, score). Tokens are the words and one end; known
     ones occur in the training texts. base_score is that of single words with 0.1 added to each
-    count, score that of the class model. A null or empty text is an end alone.
+    count, score that of the class model. A null or empty text is an end alone. Ids may repeat or
+    be null.
     """
-    rare = len(model.class_tokens) - 1
-    rare_tokens = float(model.class_tokens[rare])
+    spark = documents.sparkSession
+    last = len(model.class_tokens) - 1
     base_total = model.tokens + 0.1 * (model.distinct + 1)
-    unknown = model.discount * max(model.rare_words, 1)
-    shared = documents.sparkSession.sparkContext.broadcast(
+    discounted = model.counts - np.where(model.classes == last, model.discount, 0)
+    shared = spark.sparkContext.broadcast(
         (
             model.words,
             np.append(np.log10((model.counts + 0.1) / base_total), 0),
-            np.append(np.log10((model.counts - np.where(model.classes == rare, model.discount, 0)) / model.class_tokens[model.classes]), 0),
-            np.append(model.classes, rare),
+            np.append(np.log10(discounted / model.class_tokens[model.classes]), 0),
+            np.append(model.classes, -1),
             model.transition,
         )
     )
+    sums = ["n_tokens", "n_known", "base_score", "score"]
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, base, within, classes, transition = shared.value
+        end = classes[_places(np.array([END]), words)][0]
         for part in (p for b in batches for p in text_slices(b, "text")):
-            ids = part.column("id").to_numpy()
             sequence, begins = _sequence(part.column("text"))
             place = _places(sequence, words)
-            seen = place < len(words)
             own = classes[place]
-            end_class = classes[_places(np.array([END]), words)][0]
-            before = np.append(end_class, own[:-1])
-            gained = within[place] + transition[before, own]
-            starts = begins[:-1]
-            totals = [np.add.reduceat(x, starts) for x in (np.ones(len(seen), np.int64), seen.astype(np.int64), base[place], gained)]
-            other = np.flatnonzero(~seen)
-            owner = np.searchsorted(begins, other, side="right") - 1
-            nothing = [np.zeros(len(other), t) for t in (np.int64, np.int64, np.float64, np.float64)]
-            yield pa.record_batch(
-                [pa.array(np.append(ids, ids[owner])), pa.array(np.append(ids, sequence[other].view(np.int64)))]
-                + [pa.array(np.append(np.zeros(len(ids), bool), np.ones(len(other), bool)))]
-                + [pa.array(np.append(a, b)) for a, b in zip(totals, nothing)],
-                names=["id", "word", "open", "n_tokens", "n_known", "base_score", "score"],
-            )
-
-    texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    measured = texts.mapInArrow(measure, "id long, word long, open boolean, n_tokens long, n_known long, base_score double, score double")
-    others = model.vocabulary.where(F.col("n") < LOOKUP * model.tokens)
-    n = F.coalesce("n", F.lit(0))
+            before, at, columns = _pairs(sequence, own, end)
+            follows = transition[before, own]
+            follows[at] = 0
+            totals = [np.ones(len(own), np.int64), (own >= 0).astype(np.int64), base[place], within[place] + follows]
+            totals = [pa.array(np.add.reduceat(x, begins[:-1])) for x in totals]
+            rows = part.column("row")
+            key = pa.array(mix(rows.to_numpy().astype(np.uint64)).view(np.int64))
+            none = pa.array(np.full(len(rows), last))
+            yield pa.record_batch([rows, part.column("id"), key, none, key, none, *totals], names=names)
+            owner = pa.array(np.searchsorted(begins, at, side="right") - 1)
+            nothing = [pa.array(np.zeros(len(at), t)) for t in (np.int64, np.int64, np.float64, np.float64)]
+            yield pa.record_batch([rows.take(owner), pa.nulls(len(at), pa.int64()), *columns, *nothing], names=names)
+
+    names = ["row", "id", "first", "first_class", "second", "second_class", *sums]
+    texts = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    measured = texts.mapInArrow(measure, f"row long, id long, {PAIR}, n_tokens long, n_known long, base_score double, score double")
+    # One row for each pair of classes, so its size doesn't depend on the data.
+    follows = spark.createDataFrame(
+        [(a, b, float(model.transition[a, b]), float(model.class_tokens[b])) for a in range(last + 1) for b in range(last + 1)],
+        "first_class long, second_class long, follows double, class_tokens double",
+    )
+    pairs = _with_classes(measured, model.others, last).join(F.broadcast(follows), ["first_class", "second_class"])
+    found, looked_up = F.col("found"), F.col("looked_up")
+    discount = F.when(F.col("second_class") == last, model.discount).otherwise(0.0)
+    within = F.when(found > 0, F.log10((found - discount) / F.col("class_tokens"))).otherwise(model.unknown)
     return (
-        measured.join(others, "word", "left")
-        .groupBy("id")
+        pairs.groupBy("row")
         .agg(
+            F.max("id").alias(id_col),
             F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + (F.col("open") & (n > 0)).cast("long")).alias("n_known"),
-            F.sum(F.when(F.col("open"), F.log10((n + 0.1) / base_total)).otherwise(F.col("base_score"))).alias("base_score"),
-            F.sum(
-                F.when(F.col("open"), F.col("score") + F.log10(F.when(n > 0, n - model.discount).otherwise(unknown) / rare_tokens)).otherwise(F.col("score"))
-            ).alias("score"),
+            F.sum(F.col("n_known") + (looked_up & (found > 0)).cast("long")).alias("n_known"),
+            F.sum(F.col("base_score") + F.when(looked_up, F.log10((found + 0.1) / base_total)).otherwise(0.0)).alias("base_score"),
+            F.sum(F.col("score") + F.when(F.col("n_tokens") == 0, F.col("follows")).otherwise(0.0) + F.when(looked_up, within).otherwise(0.0)).alias("score"),
         )
-        .withColumnRenamed("id", id_col)
+        .drop("row")
     )
