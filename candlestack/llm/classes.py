@@ -14,11 +14,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlestack.llm.storage import discard, stored
-from candlestack.llm.words import mix, text_slices, word_hashes
+from candlestack.llm.words import text_slices, word_hashes
 
 CLASSES = 48
 MINIMUM = 3  # words that occur this often get a class
@@ -143,19 +143,19 @@ def _join_classes(texts: DataFrame, known: np.ndarray, assigned: np.ndarray, tab
 
     What counts is the classes of the known words beside it. Words below ``MINIMUM`` get the last.
     """
-    classes, gains = len(table), _gains(table)
+    size, gains = len(table), _gains(table)
 
     def beside(column: pa.Array) -> np.ndarray:
         sequence = np.append(END, _sequence(column)[0])
         place = _places(sequence, known)
         own = assigned[place]
         at = np.flatnonzero(place[:-1] == len(known))  # never the last one, which is an end
-        return np.stack([np.tile(sequence[at].view(np.int64), 2), np.append(own[at - 1], classes + own[at + 1])])
+        return np.stack([sequence[at].view(np.int64), own[at - 1] * size + own[at + 1]])
 
     def combine(values: np.ndarray) -> pa.RecordBatch:
         words, place = np.unique(values[0], return_inverse=True)
-        cells, n = np.unique(place * (2 * classes) + values[1], return_counts=True)
-        return pa.record_batch([pa.array(words[cells // (2 * classes)]), pa.array(cells % (2 * classes)), pa.array(n)], names=["word", "cell", "n"])
+        cells, n = np.unique(place * size**2 + values[1], return_counts=True)
+        return pa.record_batch([pa.array(words[cells // size**2]), pa.array(cells % size**2), pa.array(n)], names=["word", "beside", "n"])
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -163,49 +163,58 @@ def _join_classes(texts: DataFrame, known: np.ndarray, assigned: np.ndarray, tab
                 continue
             cells = batch.column("cells")
             begins = np.append(0, np.cumsum(cells.value_lengths().to_numpy()))[:-1]
-            cell, n = (cells.flatten().field(k).to_numpy() for k in (0, 1))
-            count = np.add.reduceat(np.where(cell < classes, n, 0), begins)
-            best = np.add.reduceat(gains[cell] * n[:, None], begins).argmax(axis=1)
-            best[count < MINIMUM] = classes - 1
+            pair, n = (cells.flatten().field(k).to_numpy() for k in (0, 1))
+            count = np.add.reduceat(n, begins)
+            best = np.add.reduceat((gains[pair // size] + gains[size + pair % size]) * n[:, None], begins).argmax(axis=1)
+            best[count < MINIMUM] = size - 1
             yield pa.record_batch([batch.column("word"), pa.array(count), pa.array(best)], names=["word", "n", "class"])
 
-    counted = texts.mapInArrow(lambda batches: _combined(batches, beside, combine), "word long, cell long, n long")
-    # One exchange serves both steps; a word has at most two cells for each class.
-    cells = counted.repartition("word").groupBy("word", "cell").agg(F.sum("n").alias("n"))
-    return cells.groupBy("word").agg(F.collect_list(F.struct("cell", "n")).alias("cells")).mapInArrow(choose, "word long, n long, class long")
+    counted = texts.mapInArrow(lambda batches: _combined(batches, beside, combine), "word long, beside long, n long")
+    # One exchange serves both steps; a word has at most one cell for each pair of classes.
+    cells = counted.repartition("word").groupBy("word", "beside").agg(F.sum("n").alias("n"))
+    return cells.groupBy("word").agg(F.collect_list(F.struct("beside", "n")).alias("cells")).mapInArrow(choose, "word long, n long, class long")
 
 
-def _pairs(sequence: np.ndarray, own: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray, list[pa.Array]]:
-    """The class before each word, the places where it or the word's own isn't at hand (below 0),
-    and those pairs as columns: first, first_class, second, second_class.
+@dataclass
+class Read:
+    """Texts as words, with the classes of those in the arrays at hand; -1 stands for any other."""
+
+    sequence: np.ndarray
+    begins: np.ndarray
+    place: np.ndarray
+    own: np.ndarray
+    before: np.ndarray
+
+    @classmethod
+    def texts(cls, texts: pa.Array, words: np.ndarray, classes: np.ndarray, last: int) -> "Read":
+        sequence, begins = _sequence(texts)
+        place = _places(sequence, words)
+        own = classes[place]
+        end = classes[_places(np.array([END]), words)][0]
+        before = np.append(end, own[:-1])
+        before[begins[:-1]] = end if end >= 0 else last
+        return cls(sequence, begins, place, own, before)
+
+    def other_words(self) -> tuple[np.ndarray, list[pa.Array]]:
+        """The places of the words to look up, and as columns: word, class before, class after."""
+        at = np.flatnonzero(self.own < 0)
+        after = np.append(self.own[1:], -1)
+        after[self.begins[1:] - 1] = -1
+        sides = [pa.array(side[at], mask=side[at] < 0) for side in (self.before, after)]
+        return at, [pa.array(self.sequence[at].view(np.int64)), *sides]
+
+    def other_pairs(self) -> tuple[np.ndarray, list[pa.Array]]:
+        """The places of words to look up that follow another one, and both as columns."""
+        at = np.flatnonzero((self.own < 0) & (self.before < 0))
+        return at, [pa.array(self.sequence[at - 1].view(np.int64)), pa.array(self.sequence[at].view(np.int64))]
 
-    A word whose class is at hand gets an arbitrary key, so that frequent words don't meet in one task.
-    """
-    before = np.append(end, own[:-1])
-    at = np.flatnonzero((before < 0) | (own < 0))
-    first = np.append(END, sequence[:-1])[at]
-    spread = mix(sequence[at] + first + at.astype(np.uint64))
-    columns = []
-    for words, classes in ((first, before[at]), (sequence[at], own[at])):
-        columns += [pa.array(np.where(classes < 0, words, spread).view(np.int64)), pa.array(classes, mask=classes < 0)]
-    return before, at, columns
-
-
-PAIR = "first long, first_class long, second long, second_class long"
-
-
-def _with_classes(pairs: DataFrame, others: DataFrame, last: int) -> DataFrame:
-    """Look up the missing classes of pairs; adds ``looked_up`` (the second word was) and its ``found`` count."""
-    first = others.select(F.col("word").alias("first"), F.col("class").alias("class_1"))
-    second = others.select(F.col("word").alias("second"), F.col("class").alias("class_2"), F.col("n").alias("found"))
-    pairs = pairs.withColumn("looked_up", F.col("second_class").isNull())
-    return pairs.join(first, "first", "left").join(second, "second", "left").withColumns(
-        {
-            "first_class": F.coalesce("first_class", "class_1", F.lit(last)),
-            "second_class": F.coalesce("second_class", "class_2", F.lit(last)),
-            "found": F.coalesce("found", F.lit(0)),
-        }
-    )
+
+def _pair_classes(pairs: DataFrame, others: DataFrame, last: int) -> DataFrame:
+    """Replace the columns first and second, which hold words, by their classes."""
+    for side in ("first", "second"):
+        found = others.select(F.col("word").alias(side), "class")
+        pairs = pairs.join(found, side, "left").withColumn(side, F.coalesce("class", F.lit(last))).drop("class")
+    return pairs
 
 
 def _class_pairs(texts: DataFrame, words: np.ndarray, classes: np.ndarray, others: DataFrame, last: int) -> np.ndarray:
@@ -213,28 +222,44 @@ def _class_pairs(texts: DataFrame, words: np.ndarray, classes: np.ndarray, other
     size = last + 1
     shared = texts.sparkSession.sparkContext.broadcast((words, np.append(classes, -1)))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, classes = shared.value
-        end = classes[_places(np.array([END]), words)][0]
-        total = np.zeros(size * size, np.int64)
-        names = ["first", "first_class", "second", "second_class", "n"]
+    def reads(batches: Iterator[pa.RecordBatch]) -> Iterator[Read]:
         for part in (p for b in batches for p in text_slices(b, "text")):
-            sequence, _ = _sequence(part.column("text"))
-            own = classes[_places(sequence, words)]
-            before, at, columns = _pairs(sequence, own, end)
-            total += np.bincount(np.delete(before * size + own, at), minlength=size * size)
+            yield Read.texts(part.column("text"), *shared.value, last)
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size * size, np.int64)
+        names = ["word", "before", "after", "n"]
+        for read in reads(batches):
+            both = (read.before >= 0) & (read.own >= 0)
+            total += np.bincount(read.before[both] * size + read.own[both], minlength=size * size)
+            at, columns = read.other_words()
             yield pa.record_batch([*columns, pa.array(np.ones(len(at), np.int64))], names=names)
         some = np.flatnonzero(total)
-        key = pa.array(some)
-        yield pa.record_batch([key, pa.array(some // size), key, pa.array(some % size), pa.array(total[some])], names=names)
+        # Counts of class pairs take their number, which spreads them, in place of a word.
+        yield pa.record_batch([pa.array(some), pa.array(-1 - some // size), pa.array(some % size), pa.array(total[some])], names=names)
+
+    def double(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for read in reads(batches):
+            yield pa.record_batch(read.other_pairs()[1], names=["first", "second"])
 
-    pairs = _with_classes(texts.mapInArrow(count, f"{PAIR}, n long"), others, last)
+    found = texts.mapInArrow(single, "word long, before long, after long, n long").join(others.select("word", "class"), "word", "left")
+    own, before, after = F.coalesce("class", F.lit(last)), F.col("before"), F.col("after")
+    sides = F.when(before < 0, F.array(F.struct((-1 - before).alias("first"), after.alias("second")))).otherwise(
+        F.array(F.struct(before.alias("first"), own.alias("second")), F.struct(own.alias("first"), after.alias("second")))
+    )
+    pairs = found.groupBy("class", "before", "after").agg(F.sum("n").alias("n")).select(F.inline(sides), "n").where("first is not null and second is not null")
+    pairs = pairs.union(_pair_classes(texts.mapInArrow(double, "first long, second long"), others, last).select("first", "second", F.lit(1)))
     table = np.zeros((size, size))
-    for first, second, n in pairs.groupBy("first_class", "second_class").agg(F.sum("n")).collect():  # one row a pair of classes
+    for first, second, n in pairs.groupBy("first", "second").agg(F.sum("n")).collect():  # one row a pair of classes
         table[first, second] = n
     return table
 
 
+def _constants(values: np.ndarray) -> Column:
+    """An array column from one literal, which is parsed once."""
+    return F.split(F.lit(" ".join(map(repr, values.ravel().tolist()))), " ").cast("array<double>")
+
+
 def fit(documents: DataFrame, text_col: str = "text", classes: int = CLASSES) -> ClassModel:
     """Learn from all rows; a null text is empty, and an end follows every text."""
     texts = documents.select(F.col(text_col).alias("text"))
@@ -283,61 +308,73 @@ def score(documents: DataFrame, model: ClassModel, id_col: str = "doc_id", text_
     count, score that of the class model. A null or empty text is an end alone. Ids may repeat or
     be null.
     """
-    spark = documents.sparkSession
     last = len(model.class_tokens) - 1
     base_total = model.tokens + 0.1 * (model.distinct + 1)
     discounted = model.counts - np.where(model.classes == last, model.discount, 0)
-    shared = spark.sparkContext.broadcast(
+    shared = documents.sparkSession.sparkContext.broadcast(
         (
             model.words,
+            np.append(model.classes, -1),
             np.append(np.log10((model.counts + 0.1) / base_total), 0),
             np.append(np.log10(discounted / model.class_tokens[model.classes]), 0),
-            np.append(model.classes, -1),
             model.transition,
         )
     )
+
     sums = ["n_tokens", "n_known", "base_score", "score"]
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, base, within, classes, transition = shared.value
-        end = classes[_places(np.array([END]), words)][0]
+    def reads(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Read]]:
         for part in (p for b in batches for p in text_slices(b, "text")):
-            sequence, begins = _sequence(part.column("text"))
-            place = _places(sequence, words)
-            own = classes[place]
-            before, at, columns = _pairs(sequence, own, end)
-            follows = transition[before, own]
-            follows[at] = 0
-            totals = [np.ones(len(own), np.int64), (own >= 0).astype(np.int64), base[place], within[place] + follows]
-            totals = [pa.array(np.add.reduceat(x, begins[:-1])) for x in totals]
-            rows = part.column("row")
-            key = pa.array(mix(rows.to_numpy().astype(np.uint64)).view(np.int64))
-            none = pa.array(np.full(len(rows), last))
-            yield pa.record_batch([rows, part.column("id"), key, none, key, none, *totals], names=names)
-            owner = pa.array(np.searchsorted(begins, at, side="right") - 1)
-            nothing = [pa.array(np.zeros(len(at), t)) for t in (np.int64, np.int64, np.float64, np.float64)]
-            yield pa.record_batch([rows.take(owner), pa.nulls(len(at), pa.int64()), *columns, *nothing], names=names)
-
-    names = ["row", "id", "first", "first_class", "second", "second_class", *sums]
-    texts = documents.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    measured = texts.mapInArrow(measure, f"row long, id long, {PAIR}, n_tokens long, n_known long, base_score double, score double")
-    # One row for each pair of classes, so its size doesn't depend on the data.
-    follows = spark.createDataFrame(
-        [(a, b, float(model.transition[a, b]), float(model.class_tokens[b])) for a in range(last + 1) for b in range(last + 1)],
-        "first_class long, second_class long, follows double, class_tokens double",
-    )
-    pairs = _with_classes(measured, model.others, last).join(F.broadcast(follows), ["first_class", "second_class"])
-    found, looked_up = F.col("found"), F.col("looked_up")
-    discount = F.when(F.col("second_class") == last, model.discount).otherwise(0.0)
-    within = F.when(found > 0, F.log10((found - discount) / F.col("class_tokens"))).otherwise(model.unknown)
+            yield part, Read.texts(part.column("text"), *shared.value[:2], last)
+
+    def owners(part: pa.RecordBatch, read: Read, at: np.ndarray) -> list[pa.Array]:
+        owner = pa.array(np.searchsorted(read.begins, at, side="right") - 1)
+        return [part.column("id").take(owner), part.column("hash").take(owner)]
+
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, _, base, within, transition = shared.value
+        names = ["id", "hash", "word", "before", "after", *sums]
+        for part, read in reads(batches):
+            follows = np.where((read.before >= 0) & (read.own >= 0), transition[read.before, read.own], 0)
+            values = np.ones(len(read.own), np.int64), (read.own >= 0).astype(np.int64), base[read.place], within[read.place] + follows
+            totals = [pa.array(np.add.reduceat(x, read.begins[:-1])) for x in values]
+            text_hash, none = part.column("hash"), pa.nulls(part.num_rows, pa.int64())
+            # The text's hash in place of a word spreads the totals over the tasks.
+            yield pa.record_batch([part.column("id"), text_hash, text_hash, none, none, *totals], names=names)
+            at, columns = read.other_words()
+            nothing = [pa.nulls(len(at), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64())]
+            yield pa.record_batch([*owners(part, read, at), *columns, *nothing], names=names)
+
+    def double(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, read in reads(batches):
+            at, columns = read.other_pairs()
+            yield pa.record_batch([*owners(part, read, at), *columns], names=["id", "hash", "first", "second"])
+
+    # Rows are known by their id and text, so that both passes agree on them; equal ones are scored together.
+    texts = documents.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("hash"), F.col(text_col).alias("text"))
+    single_schema = "id long, hash long, word long, before long, after long, n_tokens long, n_known long, base_score double, score double"
+    transition, class_tokens = _constants(model.transition), _constants(model.class_tokens)
+
+    def follows(first: Column, second: Column) -> Column:
+        return F.coalesce(F.get(transition, (first * (last + 1) + second).cast("int")), F.lit(0.0))
+
+    n, own = F.coalesce("n", F.lit(0)), F.coalesce("class", F.lit(last))
+    within = F.when(n > 0, F.log10((n - F.when(own == last, model.discount).otherwise(0.0)) / F.get(class_tokens, own.cast("int")))).otherwise(model.unknown)
+    looked_up = {
+        "n_tokens": F.lit(0),
+        "n_known": (n > 0).cast("long"),
+        "base_score": F.log10((n + 0.1) / base_total),
+        "score": within + follows(F.col("before"), own) + follows(own, F.col("after")),
+    }
+    scored = texts.mapInArrow(single, single_schema).join(model.others, "word", "left")
+    scored = scored.select("id", "hash", *(F.coalesce(F.col(name), looked_up[name]).alias(name) for name in sums))
+    pairs = _pair_classes(texts.mapInArrow(double, "id long, hash long, first long, second long"), model.others, last)
+    pairs = pairs.select("id", "hash", follows(F.col("first"), F.col("second")).alias("score"))
+    copies = F.count_if(F.col("n_tokens") > 0)
     return (
-        pairs.groupBy("row")
-        .agg(
-            F.max("id").alias(id_col),
-            F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + (looked_up & (found > 0)).cast("long")).alias("n_known"),
-            F.sum(F.col("base_score") + F.when(looked_up, F.log10((found + 0.1) / base_total)).otherwise(0.0)).alias("base_score"),
-            F.sum(F.col("score") + F.when(F.col("n_tokens") == 0, F.col("follows")).otherwise(0.0) + F.when(looked_up, within).otherwise(0.0)).alias("score"),
-        )
-        .drop("row")
+        scored.unionByName(pairs, allowMissingColumns=True)
+        .groupBy("id", "hash")
+        .agg(*((F.sum(name) / copies).cast("long" if name[0] == "n" else "double").alias(name) for name in sums), copies.alias("copies"))
+        .select(F.col("id").alias(id_col), *sums, F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+        .drop("copy")
     )
