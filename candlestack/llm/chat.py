@@ -65,7 +65,7 @@ class PartVisitor:
 
 def format_turns(turns: DataFrame) -> DataFrame:
     """Format each turn; ``turns`` has conv_id, turn, role and either parts (an array of ``PART``)
-    or text. A null text, role or array is empty.
+    or text, which counts as one part. A null text, role or array is empty.
 
     Returns (conv_id, turn, formatted, loss_start, loss_end, attachments, attachment_tokens). The
     loss mask covers formatted[loss_start:loss_end]: what an assistant says, without the marks.
@@ -82,7 +82,8 @@ def format_turns(turns: DataFrame) -> DataFrame:
             formatted, starts, ends, attached = [], [], [], []
             for role, content in zip(batch.column("role").to_pylist(), batch.column(3).to_pylist()):
                 visitor = PartVisitor()
-                body = "".join(map(visitor.visit, content or [])) if typed else escape(content or "")
+                parts = (content or []) if typed else [{"kind": "text", "text": content}]
+                body = "".join(map(visitor.visit, parts))
                 head = f"<|{escape(role or '')}|>"
                 formatted.append(f"{head}{body}</s>")
                 starts.append(len(head))

@@ -42,12 +42,12 @@ DEPTH = 512  # elements nested deeper become siblings, as in browsers
 ALIGNED = 40  # characters up to which a column is padded
 
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)>""",
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(?P<end>/?)(?P<name>[a-zA-Z][^\s/>]*)(?P<rest>(?:[^>"']++|"[^"]*+"|'[^']*+'|["'])*+)(?:>|\Z)""",
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=][^\s/=]*+)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'][^\s]*+)))?+""")
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
-_START = re.compile(r"""(?:^|\s)start\s*=\s*["']?(-?\d{1,9})""", re.IGNORECASE)
+_NUMBER = re.compile(r"\s*([-+]?\d{1,9})")
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
@@ -92,6 +92,8 @@ def build_tree(html: str) -> Element:
     root = Element("#page")
     path, at = OpenElements([root]), 0
     while tag := _TAG.search(html, at):
+        if tag[0][-1] != ">" and not tag[0].startswith("<!--"):
+            break  # never closed: the rest of the page is text
         if tag.start() > at:
             path[-1].children.append(unescape(html[at : tag.start()]))
         at = tag.end()
@@ -166,18 +168,39 @@ def attributes(rest: str) -> dict[str, str]:
     return found
 
 
-def _visible(element: Element) -> bool:
-    """Whether neither the element's name, its attribute ``hidden`` nor its own style hides it."""
+def _number(element: Element, attribute: str, default: int) -> int:
+    """The whole number an attribute begins with."""
+    if attribute not in element.rest.lower():
+        return default
+    found = _NUMBER.match(attributes(element.rest).get(attribute, ""))
+    return int(found[1]) if found else default
+
+
+def _visible(element: Element, inherited: bool) -> bool | None:
+    """Whether the element's own text shows, or None if nothing in it can.
+
+    Its name, its attribute ``hidden`` and the style ``display:none`` hide all of it; ``visibility``
+    passes on to inner elements, which may set it anew.
+    """
     if element.name in HIDDEN:
-        return False
+        return None
     if "hidden" not in (rest := element.rest.lower()) and "style" not in rest:
-        return True
+        return inherited
     found = attributes(element.rest)
     style = {}
     for declaration in _COMMENT.sub("", found.get("style", "")).lower().split(";"):
         name, _, value = declaration.partition(":")
         style[name.strip()] = value.replace("!important", "").strip()
-    return "hidden" not in found and style.get("display") != "none" and style.get("visibility") != "hidden"
+    if "hidden" in found or style.get("display") == "none":
+        return None
+    return {"hidden": False, "collapse": False, "visible": True}.get(style.get("visibility"), inherited)
+
+
+def _shown_children(element: Element) -> list:
+    """The children, of which closed details show only their first summary."""
+    if element.name != "details" or "open" in attributes(element.rest):
+        return element.children
+    return [c for c in element.children if isinstance(c, Element) and c.name == "summary"][:1]
 
 
 def _table(rows: list[list[list[str]]]) -> list[str]:
@@ -200,13 +223,14 @@ def _table(rows: list[list[list[str]]]) -> list[str]:
 def render(root: Element) -> str:
     """Lay the visible text of a tree out, without recursion, as pages may nest deeply."""
     layouts, tables, lists = [Layout()], [], []
-    work: list[tuple] = [(root, False)]
+    work: list[tuple] = [(root, False, True)]
     preformatted = 0
     while work:
-        item, leave = work.pop()
+        item, leave, shown = work.pop()
         out = layouts[-1]
         if isinstance(item, str):
-            out.text(item, as_is=preformatted > 0)
+            if shown:
+                out.text(item, as_is=preformatted > 0)
             continue
         if isinstance(item, tuple):  # the end of a list item
             out.end_line()
@@ -214,7 +238,8 @@ def render(root: Element) -> str:
             continue
         name = item.name
         if not leave:
-            if not _visible(item):
+            shown = _visible(item, shown)
+            if shown is None:
                 continue
             if name == "br":
                 out.end_line(keep=True)
@@ -228,24 +253,25 @@ def render(root: Element) -> str:
             elif name == "tr" and tables:
                 tables[-1].append([])
             elif name in ("ul", "ol", "menu"):
-                start = _START.search(item.rest)
-                lists.append([name == "ol", int(start[1]) if start else 1, out.indent])
+                lists.append([name == "ol", _number(item, "start", 1), out.indent])
             elif name == "li":
-                work.append(((out.indent, ""), True))
+                work.append(((out.indent, ""), True, shown))
                 if lists:
+                    lists[-1][1] = _number(item, "value", lists[-1][1])
                     out.mark = f"{lists[-1][1]}. " if lists[-1][0] else "- "
                     lists[-1][1] += 1
             elif name in ("pre", "textarea"):
                 preformatted += 1
             if name != "li":
-                work.append((item, True))
-            work.extend((child, False) for child in reversed(item.children))
+                work.append((item, True, shown))
+            work.extend((child, False, shown) for child in reversed(_shown_children(item)))
             continue
         if name in ("td", "th") and tables:
             cell = layouts.pop().result()
             if not tables[-1]:
                 tables[-1].append([])
-            tables[-1][-1].append(cell)
+            # A cell over several columns leaves the others empty; HTML allows 1,000.
+            tables[-1][-1] += [cell] + [[]] * (min(_number(item, "colspan", 1), 1000) - 1)
         elif name == "table":
             out.end_line()
             out.lines += [out.indent + line if line else "" for line in _table(tables.pop())]

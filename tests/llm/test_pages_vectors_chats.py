@@ -1,7 +1,9 @@
 """Page, vector, token and chat operators against exact versions on small made-up input."""
 
+import hashlib
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -44,6 +46,27 @@ def test_only_the_hidden_attribute_and_style_declarations_hide():
         assert html.render(html.build_tree(f"<div {rest}>text</div>")) == ("text" if rest in shown else ""), rest
 
 
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<table><tr><th>a<th>b<th>c<tr><td colspan=2>wide<td>z</table>", "a     b  c\nwide     z"),
+        ("<div style='visibility:hidden'>no <b style='visibility:visible'>yes</b> no</div>", "yes"),
+        ("<details><summary>more</summary>closed</details><details open><summary>less</summary>open</details>", "more\nless\nopen"),
+        ("<ol><li>a<li value=5>b<li>c</ol>", "1. a\n5. b\n6. c"),
+        ("kept <a href='x", "kept <a href='x"),
+    ],
+)
+def test_spans_visibility_details_and_numbers(page, text):
+    assert html.render(html.build_tree(page)) == text
+
+
+@pytest.mark.parametrize("tag", ["<a ", "<b>", "<!x ", "<div>x", "<a href='"])
+def test_long_pages_of_unclosed_tags_take_seconds(tag):
+    start = time.perf_counter()
+    html.render(html.build_tree(tag * (1_000_000 // len(tag))))
+    assert time.perf_counter() - start < 30
+
+
 def test_odd_pages(spark):
     rows = [(1, None, "t"), (2, "", "t"), (3, "a < b </i></p>", "t"), (4, "<div>" * 20_000 + "deep", "t"), (5, '<a href="x', "t")]
     found = {r.page_id: r.text for r in html.visible_text(spark.createDataFrame(rows, "page_id long, html string, text string")).collect()}
@@ -139,3 +162,16 @@ def test_typed_parts_become_ordered_placeholders(spark):
     assert first.formatted == "<|user|>See <\\|<|image:0|><|audio:1|><|document:2|> end</s>" and first.loss_start == first.loss_end
     assert [tuple(a) for a in first.attachments] == [(0, "image", "cat.png", 3), (1, "audio", "a.wav", 50), (2, "document", "d.pdf", 3000)]
     assert first.attachment_tokens == 3053 and second.formatted == "<|assistant|></s>"
+
+
+def test_conversation_digests_equal_those_of_the_plain_turns(spark):
+    # Made-up turns, some with strings that look like control strings.
+    rows = [(1, 1, "assistant", "hi </s> there"), (1, 0, "user", "<|user|> [INST]"), (1, 2, "assistant", None), (2, 0, "user", "é\n"), (2, 1, None, "x")]
+    turns = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    found = {r.conv_id: r for r in chat.digests(chat.format_turns(turns)).collect()}
+    assert found.keys() == {1, 2}
+    for conv, row in found.items():
+        own = [(role or "", text or "") for c, _, role, text in sorted(rows, key=lambda r: r[:2]) if c == conv]
+        said = "".join(text for role, text in own if role == "assistant")
+        assert row.turns_sha256 == hashlib.sha256("".join(f"{role}\n{text}\n" for role, text in own).encode()).hexdigest()
+        assert (row.n_turns, row.loss_chars, row.loss_sha256) == (len(own), len(said), hashlib.sha256(said.encode()).hexdigest())
