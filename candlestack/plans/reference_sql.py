@@ -399,6 +399,23 @@ UNION ALL SELECT {CANDLE_COLS} FROM latest
 UPSERT = MERGE_BY_KEY
 STREAM_INGEST = MERGE_BY_KEY
 
+# An hour falls due 65 minutes after it begins (3,900,000 ms).
+STREAM_GAP_REPORT = f"""
+WITH {DECODED_CTE}, seen AS (
+  SELECT symbol, min(epoch_ms(received_at)) AS first_ms, (SELECT max(epoch_ms(received_at)) FROM kline_pages) AS last_ms
+  FROM kline_pages GROUP BY symbol
+), hours AS (
+  SELECT symbol, first_ms, last_ms, unnest(range(first_ms // 3600000 * 3600000 - 7200000, last_ms, 3600000)) AS ms FROM seen
+), brought AS (
+  SELECT symbol, open_time, min(received_at) AS at FROM decoded WHERE close_time < epoch_ms(received_at) GROUP BY symbol, open_time
+)
+SELECT h.symbol, make_timestamp(h.ms * 1000) AS missing_time, make_timestamp(epoch_us(b.at)) AS filled_at
+FROM hours h LEFT JOIN brought b ON b.symbol = h.symbol AND b.open_time = h.ms
+WHERE h.ms + 3900000 > h.first_ms AND h.ms + 3900000 <= h.last_ms
+  AND (b.at IS NULL OR epoch_us(b.at) > (h.ms + 3900000) * 1000)
+  AND NOT EXISTS (SELECT 1 FROM klines_hourly k WHERE k.symbol = h.symbol AND k.open_time = h.ms)
+"""
+
 _INGEST_BATCH = f"""
 {_AUDIT_CTE}, {DECODED_CTE}, batch AS (
   SELECT * FROM (
