@@ -512,10 +512,10 @@ def system_replay(spark, tables_dir, until=AS_OF, lookback_days: int = LOOKBACK_
     loads and daily refreshes over the landed pages in arrival order (see ``plans.replay``)."""
     from candlestack.plans import replay
 
-    pages = cd.received_by(pg.decode_deliveries(_read(spark, tables_dir, "kline_pages")), _ts(until))
-    watched = _read(spark, tables_dir, "markets").select("symbol")
-    candles = replay.stored_candle_arrivals(_read(spark, tables_dir, "klines_hourly"), pages, watched)
-    return replay.replay_sessions(candles, until, lookback_days)
+    deliveries = cd.received_by(pg.decode_deliveries(_read(spark, tables_dir, "kline_pages")), _ts(until))
+    marks = _read(spark, tables_dir, "session_marks").select("symbol", tu.from_local_time("last_open_time").alias("mark"), "updated_at")
+    stored, markets = _read(spark, tables_dir, "klines_hourly"), _read(spark, tables_dir, "markets")
+    return replay.replay_sessions(stored, deliveries, markets, marks, until, lookback_days)
 
 
 # Clock functions over the request log -------------------------------------------------------

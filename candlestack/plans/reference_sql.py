@@ -606,32 +606,62 @@ SELECT request_id, {BASE_COLS}, {STAT_COLS}, strftime(open_time + INTERVAL 3 HOU
 FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY open_time DESC) AS rr FROM st) WHERE rr = 1
 """
 
-# Replay up to 2025-07-01 00:30 UTC: the last refresh ran at 2025-06-30 08:05 UTC.
+# Replay up to 2025-07-01 00:30 UTC: the last refresh ran at 2025-06-30 08:05 UTC. A candle's value
+# at a refresh is the latest one offered by the last load that covered it.
 SYSTEM_REPLAY = f"""
-WITH {DECODED_CTE}, firsts AS (
-  SELECT * FROM (
-    SELECT d.*, row_number() OVER (PARTITION BY symbol, open_time ORDER BY received_at, page_id, pos) AS r
-    FROM decoded d
-    WHERE open_time IS NOT NULL AND close_time < epoch_ms(received_at)
-      AND received_at <= TIMESTAMPTZ '2025-07-01 00:30:00+00' AND symbol IN (SELECT symbol FROM markets)
-  ) WHERE r = 1
-), loaded AS (
-  SELECT symbol, open_time, open_price, high_price, low_price, close_price, NULL::BIGINT AS arrived_ms FROM klines_hourly
+WITH {DECODED_CTE}, starts AS (
+  SELECT symbol, epoch_ms(coalesce(make_timestamp(epoch_ms(history_start) * 1000), TIMESTAMP '2023-12-31 08:00:00')) AS start_ms FROM markets
+), offers AS (
+  SELECT symbol, open_time, open_price, high_price, low_price, close_price, 0::BIGINT AS came, {{'r': 0::BIGINT, 'p': 0::BIGINT, 'n': 0}} AS o FROM klines_hourly
   UNION ALL
-  SELECT f.symbol, f.open_time, f.open_price, f.high_price, f.low_price, f.close_price, epoch_ms(f.received_at)
-  FROM firsts f WHERE NOT EXISTS (SELECT 1 FROM klines_hourly k WHERE k.symbol = f.symbol AND k.open_time = f.open_time)
-), {_ohlc_cte('loaded', _session_ms('open_time'), 'final')}, timed AS (
-  SELECT symbol, epoch_ms(open_time) AS s,
-    least(coalesce(lead(epoch_ms(open_time)) OVER (PARTITION BY symbol ORDER BY open_time) + 86400000 + 300000,
+  SELECT symbol, open_time, open_price, high_price, low_price, close_price, epoch_ms(received_at), {{'r': epoch_us(received_at), 'p': page_id, 'n': -pos}}
+  FROM decoded JOIN starts USING (symbol)
+  WHERE open_time >= start_ms AND close_time < epoch_ms(received_at) AND received_at <= TIMESTAMPTZ '2025-07-01 00:30:00+00'
+), firsts AS (SELECT symbol, open_time, min(came) AS first_at FROM offers GROUP BY ALL
+), audits AS (
+  SELECT e.symbol, e.first_at AS since, count(*) AS n, min(f.open_time) AS lo, max(f.open_time) AS hi
+  FROM (SELECT DISTINCT symbol, first_at FROM firsts) e JOIN firsts f ON f.symbol = e.symbol AND f.first_at <= e.first_at GROUP BY ALL
+), spans AS (
+  SELECT symbol, since, coalesce(lead(since) OVER (PARTITION BY symbol ORDER BY since), 9000000000000000) AS last,
+    n <> (hi - lo) // 3600000 + 1 OR CAST(make_timestamp(lo * 1000) + INTERVAL 3 HOUR AS DATE) <> CAST(make_timestamp(start_ms * 1000) + INTERVAL 3 HOUR AS DATE) AS reloads
+  FROM audits JOIN starts USING (symbol)
+), moments AS (
+  SELECT DISTINCT symbol, r AS refresh_ms FROM firsts, (
+    SELECT unnest(range(epoch_ms(TIMESTAMP '2023-12-31 08:05:00'), epoch_ms(TIMESTAMP '2025-06-30 08:05:00') + 1, 86400000)) AS r
+    UNION ALL SELECT epoch_ms(TIMESTAMP '2025-07-01 00:30:00'))
+), reloads AS (
+  SELECT m.symbol, m.refresh_ms, coalesce(max(least(p.last, m.refresh_ms)) FILTER (WHERE p.reloads), 0) AS reload_ms
+  FROM moments m LEFT JOIN spans p ON p.symbol = m.symbol AND p.reloads AND p.since <= m.refresh_ms GROUP BY ALL
+), held AS (
+  SELECT r.symbol, r.refresh_ms, f.open_time,
+    greatest(f.first_at, CASE WHEN f.open_time >= t.start_ms THEN r.reload_ms ELSE 0 END) AS loaded
+  FROM reloads r JOIN firsts f ON f.symbol = r.symbol AND f.first_at <= r.refresh_ms LEFT JOIN starts t ON t.symbol = r.symbol
+), at_end AS (
+  SELECT h.symbol, h.open_time, unnest(arg_max({{'open_price': open_price, 'high_price': high_price, 'low_price': low_price, 'close_price': close_price}}, o.o))
+  FROM held h JOIN offers o ON o.symbol = h.symbol AND o.open_time = h.open_time AND o.came <= h.loaded
+  WHERE h.refresh_ms = epoch_ms(TIMESTAMP '2025-07-01 00:30:00') GROUP BY h.symbol, h.open_time
+), {_ohlc_cte('at_end', _session_ms('open_time'), 'final')}, marked AS (
+  SELECT symbol, epoch_ms(max(last_open_time) - INTERVAL 3 HOUR) AS mark,
+    (epoch_ms(arg_max(updated_at, last_open_time)) - 29100000) // 86400000 * 86400000 + 29100000 + 86400000 AS resumed
+  FROM session_marks GROUP BY symbol
+), timed AS (
+  SELECT f.symbol, epoch_ms(f.open_time) AS s, m.mark, m.resumed,
+    least(coalesce(lead(epoch_ms(f.open_time)) OVER (PARTITION BY f.symbol ORDER BY f.open_time) + 86400000 + 300000,
                    epoch_ms(TIMESTAMP '2025-06-30 08:05:00')),
-          epoch_ms(TIMESTAMP '2025-06-30 08:05:00')) AS refresh_ms
-  FROM final
-), targets AS (SELECT * FROM timed WHERE s + 86400000 + 300000 <= refresh_ms),
-ctx AS (
-  SELECT t.symbol || '|' || CAST(t.s AS VARCHAR) AS ask, t.s, l.*
-  FROM targets t JOIN loaded l ON l.symbol = t.symbol
-  WHERE l.open_time >= t.s - 40 * CAST(86400000 AS BIGINT) AND l.open_time < t.s + 86400000
-    AND l.open_time + 3600000 <= t.refresh_ms AND (l.arrived_ms IS NULL OR l.arrived_ms <= t.refresh_ms)
+          epoch_ms(TIMESTAMP '2025-06-30 08:05:00')) AS settled
+  FROM final f LEFT JOIN marked m ON m.symbol = f.symbol
+), targets AS (
+  SELECT symbol, s, greatest(settled, coalesce(resumed, 0)) AS refresh_ms,
+    CASE WHEN settled <= resumed THEN mark ELSE s END - 40 * CAST(86400000 AS BIGINT) AS from_ms
+  FROM timed WHERE (mark IS NULL OR (s >= mark AND resumed <= epoch_ms(TIMESTAMP '2025-06-30 08:05:00')))
+    AND s + 86400000 + 300000 <= greatest(settled, coalesce(resumed, 0))
+), ctx AS (
+  SELECT t.symbol || '|' || CAST(t.s AS VARCHAR) AS ask, t.s, h.symbol, h.open_time,
+    unnest(arg_max({{'open_price': open_price, 'high_price': high_price, 'low_price': low_price, 'close_price': close_price}}, o.o))
+  FROM targets t JOIN held h ON h.symbol = t.symbol AND h.refresh_ms = t.refresh_ms
+  JOIN offers o ON o.symbol = h.symbol AND o.open_time = h.open_time AND o.came <= h.loaded
+  WHERE h.open_time >= t.from_ms AND h.open_time < t.s + 86400000 AND h.open_time + 3600000 <= t.refresh_ms
+  GROUP BY t.symbol, t.s, h.symbol, h.open_time
 ), c_in AS (
   SELECT ask, s, symbol, open_time, {_session_ms('open_time')} AS session_ms,
     CASE WHEN isnan(open_price) THEN NULL ELSE open_price END AS o,
@@ -652,6 +682,9 @@ ctx AS (
   SELECT s, {BASE_COLS}, {_stat_exprs('ask')[0]} FROM c_s WINDOW {_stat_exprs('ask')[1]}
 )
 SELECT {BASE_COLS}, {STAT_COLS} FROM st WHERE epoch_ms(open_time) = s
+UNION ALL
+SELECT {BASE_COLS}, {STAT_COLS} FROM ({SESSION_METRICS}) JOIN marked USING (symbol)
+WHERE epoch_ms(open_time) < mark OR (epoch_ms(open_time) = mark AND resumed > epoch_ms(TIMESTAMP '2025-06-30 08:05:00'))
 """
 
 # Repair, history and audit -------------------------------------------------------------------
