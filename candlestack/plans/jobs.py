@@ -105,7 +105,9 @@ def coerce_numeric(spark, tables_dir, start=HISTORY_FIRST_HOUR, end=HISTORY_LAST
 
 def concat_pages(spark, tables_dir) -> DataFrame:
     """Every decoded candle row numbered per symbol in arrival order."""
-    return cd.concat_pages(pg.decode_pages(_read(spark, tables_dir, "kline_pages")))
+    candles = pg.decode_deliveries(_read(spark, tables_dir, "kline_pages"))
+    # Only the columns that numbering needs, so that no price is parsed or exchanged.
+    return cd.concat_pages(candles.select("page_id", "pos", "symbol", "received_at", "open_time").distinct())
 
 
 def revised_candles(spark, tables_dir) -> DataFrame:
