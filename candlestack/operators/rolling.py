@@ -46,7 +46,7 @@ def add_rolling_statistics(
     windows=WINDOWS,
     metrics=METRICS,
     statistics=STATISTICS,
-    partition_col: str = "symbol",
+    partition_col: str | list[str] = "symbol",
     order_col: str = "open_time",
 ) -> DataFrame:
     """Append ``{prefix}_{statistic}_{n}`` for every metric, window and statistic.
