@@ -16,13 +16,14 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     """Drop documents in no known language.
 
     These are texts without a letter, and those that the network trained on the labelled documents
-    is far less sure of than of any held-out one. Without labels, only the former go.
+    is far less sure of than of nearly all that it puts right. Without labels, only the former go.
     """
     network = language.fit(docs)
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    rows = language.identify(docs.select(F.struct(*docs.columns).alias("row"), "text"), network)
-    known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= language.least_usual_score(docs, network))
+    rows = language.identify(docs.select(F.struct(*docs.columns).alias("row"), "text"), network).drop("text")
+    rows = stored(rows, "languages")
+    known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= language.least_usual_score(rows, "row.lang"))
     return rows.where(known).select("row.*")
 
 

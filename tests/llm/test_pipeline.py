@@ -5,6 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
+from candlestack.llm.language import least_usual_score
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 WORDS = {"aa": "kabo lode mifa nugo resa tibu vado kemi sola".split(), "bb": "xyrz wjik qwpt zhvv jxck pfgh ttrw skwy zqqr".split()}
@@ -33,6 +34,16 @@ def test_language_stage_keeps_texts_in_known_languages(spark, rows, labels):
     assert {r.doc_id for r in kept.collect()} == set(range(60)) | {None}
 
 
+def test_every_labelled_text_counts_for_the_least_usual_score(spark):
+    # Seven in 5,000 texts have a low score, whatever their ids; wrong and unlabelled ones don't count.
+    scored = spark.range(6000).selectExpr(
+        "case when id < 5500 then 'aa' end as lang", "case when id < 5000 then 'aa' else 'bb' end as lang_pred",
+        "case when id >= 5000 then 0.1 when id % 800 = 0 then 0.4 else 0.9 end as score",
+    )
+    assert least_usual_score(scored) == pytest.approx(0.2)
+    assert least_usual_score(scored.where("lang is null")) == 0
+
+
 def test_near_duplicate_stage_keeps_one_of_each_group(spark, rows):
     copies = [(200, rows[3][1], "aa"), (201, rows[3][1] + " end", "aa")]
     docs = table(spark, rows + copies)
