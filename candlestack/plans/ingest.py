@@ -135,12 +135,13 @@ def ingest(markets: DataFrame, candles: DataFrame, pages: DataFrame, as_of, pars
 def run_ingest(markets: DataFrame, table, pages: DataFrame, as_of, reports_path: str) -> dict[str, DataFrame]:
     """One hourly load against a stored candle table (a ``KeyedTable``).
 
-    The page bodies are parsed once and kept for the batch and the three reports, which are
+    The page bodies are parsed once and kept on disk, as a large file's pages would fill the memory
+    of the task that reads them. They serve the batch and the three reports, which are
     written below ``reports_path`` (``quarantine``, ``bad_cells``, ``gaps``, one ``run=``
     folder per load) before the batch is upserted. A rerun with the same input leaves the
     table as it was.
     """
-    status = with_decode_status(received_by(pages, _ts(as_of))).drop("body").persist(StorageLevel.MEMORY_AND_DISK)
+    status = with_decode_status(received_by(pages, _ts(as_of))).drop("body").persist(StorageLevel.DISK_ONLY)
     try:
         run = ingest(markets, table.read(), status, as_of, parsed=True)
         run["batch"] = run["batch"].persist(StorageLevel.MEMORY_AND_DISK)

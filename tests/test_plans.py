@@ -33,3 +33,11 @@ def test_no_job_uses_python_udfs(spark, data_root):
     for name in ["decode_pages", "bad_cell_report", "answer_live_requests", "answer_api_requests", "find_gaps"]:
         plan = plan_text(getattr(jobs, name)(spark, f"{data_root}/sf0.01"))
         assert "EvalPython" not in plan, name
+
+
+def test_deliveries_are_dealt_out_before_they_are_sorted(spark, data_root):
+    # A task that reads pages may hold a whole file's candles, so it must not sort them.
+    plan = plan_text(jobs.candle_source(spark, f"{data_root}/sf0.01"))
+    nodes = [line.split(") ")[1].split(" ")[0] for line in plan.splitlines() if line.startswith("(") and ") " in line]
+    assert nodes.index("Exchange") < nodes.index("Sort")
+    assert nodes.count("Exchange") == 1
