@@ -6,11 +6,14 @@ import math
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from candlestack.llm import fertility, phrases, resampling
+from candlestack.llm import fertility, phrases, resampling, words
 
 SCHEMA = "doc_id long, text string, lang string, id string, n long, score double, place string, size int"
 COMMON = ["the", "old", "Mill", "by", "river", "stood", "quiet", "été", "x9", "new", "york", "city", "hall"]
@@ -89,6 +92,16 @@ def test_collocations_of_an_empty_table(documents):
     assert phrases.collocations(documents.limit(0)).collect() == []
 
 
+def test_counting_phrases_takes_little_memory_at_once():
+    texts = pa.record_batch([pa.array([f"w{i} of the old mill " * 50 for i in range(8000)])], names=["text"])
+    part = next(words.text_slices(texts, "text", phrases.SLICE))
+    tracemalloc.start()
+    phrases._sequence(part.column("text"), np.zeros(part.num_rows, dtype=np.uint64))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6
+
+
 def plain_draw(rows, target, percent, min_words, seed, longest, buckets):
     def features(text):
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower().decode())
