@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from candlestack.llm import language, minhash, packing, passages
 from candlestack.llm.queries import tokenizer_file
 from candlestack.llm.storage import stored
+from candlestack.session import configure
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -18,6 +19,7 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     These are texts without a letter, and those that the network trained on the labelled documents
     is far less sure of than of nearly all that it puts right. Without labels, only the former go.
     """
+    configure(spark)
     network = language.fit(docs)
     if network is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -29,17 +31,20 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 % of its five-word shingles, and all without an id."""
+    configure(spark)
     dropped = minhash.near_duplicates(docs.where("doc_id is not null")).where("not kept").select("doc_id")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages of 50 words or more that an earlier document has too."""
+    configure(spark)
     return passages.without_repeats(docs).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Place every document's tokens in sequences of 2,048."""
+    configure(spark)
     return packing.pack(packing.pieces(docs, tokenizer_file("word_bpe_49k.json")))
 
 
